@@ -54,22 +54,29 @@ def future_calendar(weekly: DataFrame, keys: Sequence[str] = ("product",),
 
 
 def future_features(weekly: DataFrame, keys: Sequence[str] = ("product",),
-                    horizon: int = 12, carry: Sequence[str] = FORECAST_COLUMNS) -> DataFrame:
+                    horizon: int = 12, carry: Sequence[str] = FORECAST_COLUMNS,
+                    anchor: str = "sunday") -> DataFrame:
     """Feature rows for future weeks.
 
-    The series' last weekly row is copied to each future Sunday; only the
+    The series' last weekly row is copied to each future week; only the
     calendar fields are recomputed. The last row is picked with ``max_by`` in
-    one aggregation per series.
+    one aggregation per series. ``anchor="sunday"`` puts the weeks on the
+    Sundays after the series' own last week (where model forecasts fall);
+    ``anchor="monday"`` on the Mondays after the table-wide last week (the
+    planning weeks shared by all series).
     """
     carry = [c for c in carry if c in weekly.columns]
     last = weekly.groupBy(*keys).agg(
         F.max("week").alias("_last"),
         F.max_by(F.struct(*carry), "week").alias("_row"))
-    start = first_sunday_on_or_after(F.date_add("_last", 7))
+    if anchor == "monday":
+        table_last = weekly.select(F.max("week")).scalar()
+        week = add_weeks(table_last, F.col("step"))
+    else:
+        week = add_weeks(first_sunday_on_or_after(F.date_add("_last", 7)), F.col("step") - 1)
     out = last.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
                       "_last", "_row")
-    out = out.select(*keys, F.col("step").cast("int").alias("step"),
-                     add_weeks(start, F.col("step") - 1).alias("week"),
+    out = out.select(*keys, F.col("step").cast("int").alias("step"), week.alias("week"),
                      *[F.col(f"_row.{c}").alias(c) for c in carry])
     return out.withColumns(calendar_columns("week"))
 

@@ -17,11 +17,15 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
 def dedupe_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
     """Keep one copy of each delivered line.
 
-    A line delivered twice repeats whole under the same id, so any copy will
-    do. The shuffle is keyed by the line id, which spreads evenly however
-    skewed products or stores are.
+    A line delivered twice repeats whole under the same id, so removing
+    duplicate rows (with the id among the columns) keeps exactly one line per
+    id. Distinct rows plan as a hash aggregation with a map-side pass that
+    drops copies before the shuffle; the shuffle key includes the line id, so
+    it spreads evenly however skewed products or stores are.
     """
-    return lines.dropDuplicates([key])
+    if key not in lines.columns:
+        raise ValueError(f"dedupe_lines needs the {key} column")
+    return lines.distinct()
 
 
 def snap_weeks(lines: DataFrame, week: str = "week", snap: bool = True) -> DataFrame:
