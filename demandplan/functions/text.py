@@ -40,3 +40,9 @@ def whole_text(c: Column | str) -> Column:
 def pipe_row(cells: Column) -> Column:
     """A Markdown table row from an array of cell texts: | a | b |."""
     return F.concat(F.lit("| "), F.array_join(cells, " | "), F.lit(" |"))
+
+
+def strip(c: Column | str) -> Column:
+    """Remove leading and trailing whitespace (spaces, tabs, newlines)."""
+    v = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(v, r"^\s+|\s+$", "")
