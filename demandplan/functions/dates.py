@@ -35,7 +35,7 @@ def parse_date(c: Column | str, formats=WEEK_FORMATS) -> Column:
     tries = []
     for fmt in formats:
         shape = _FORMAT_SHAPES.get(fmt)
-        attempt = F.try_to_date(text, F.lit(fmt))
+        attempt = F.try_to_date(text, fmt)
         if shape:
             attempt = F.when(text.rlike(shape), attempt)
         tries.append(attempt)
