@@ -188,7 +188,8 @@ def consolidate_demand(df: DataFrame, keys: Sequence[str] = ("product",),
     n = F.count(F.lit(1)).over(whole)
     applies = (lt > 1) & (n >= lt)
     total = F.sum(demand).over(_cum(keys))
-    return df.withColumn(name, F.when(applies & (rn < lt), F.lit(0.0))
+    return df.withColumn(name, F.when(F.col(demand).isNull(), F.lit(None).cast("double"))
+                         .when(applies & (rn < lt), F.lit(0.0))
                          .when(applies & (rn == lt), total)
                          .otherwise(F.col(demand)))
 

@@ -109,7 +109,7 @@ def add_safety_stock(forecast: DataFrame, pct: Column | float | str = "safety_pc
             return x
         return F.col(x) if isinstance(x, str) else F.lit(float(x))
 
-    pct_part = F.col(value) * (as_col(pct) / 100.0)
+    pct_part = F.col(value) * as_col(pct) / 100.0
     if qty is None:
         return (forecast.withColumn("safety_pct_adj", pct_part)
                 .withColumn("adjusted_forecast",

@@ -139,3 +139,140 @@ def last_n_weeks(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """The latest n rows of each product's gap-filled series."""
     out = calendar.last_n(inputs.dense_units(spark, data_dir), ["product"], n)
     return out.select("product", "week", "units", F.col("pos").cast("int").alias("pos"))
+
+
+# Reference SQL (DuckDB, tables as views) stating what the feature jobs return.
+
+_LINES_SQL = """
+lines AS (SELECT DISTINCT ON (line_id) * FROM store_week_sales),
+wl AS (SELECT * REPLACE (CAST(date_trunc('week', week) AS DATE) AS week) FROM lines WHERE week IS NOT NULL),
+wu AS (SELECT product, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units FROM wl GROUP BY product, week)
+"""
+
+WEEKLY_AGGREGATE_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, week,
+       CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units,
+       CAST(SUM(COALESCE(inventory, 0)) AS DOUBLE) AS inventory,
+       CAST(SUM(COALESCE(visits, 0)) AS DOUBLE) AS visits,
+       AVG(COALESCE(price, 0)) AS price,
+       AVG(COALESCE(base_price, 0)) AS base_price,
+       CAST(MAX(COALESCE(display, 0)) AS INTEGER) AS display,
+       CAST(MAX(COALESCE(feature, 0)) AS INTEGER) AS feature,
+       COUNT(*) AS n_lines
+FROM wl GROUP BY product, week
+"""
+
+WEEKLY_UNITS_BY_CATEGORY_SQL = f"""
+WITH {_LINES_SQL}
+SELECT COALESCE(category, 'Unknown') AS category, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units
+FROM wl GROUP BY 1, 2
+"""
+
+LAG_FEATURES_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, week, units,
+       lag(units, 1) OVER w AS lag_1, lag(units, 2) OVER w AS lag_2,
+       lag(units, 4) OVER w AS lag_4, lag(units, 8) OVER w AS lag_8
+FROM wu WINDOW w AS (PARTITION BY product ORDER BY week)
+"""
+
+ROLLING_MEANS_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, week, units,
+       CASE WHEN count(*) OVER w4 = 4 THEN avg(units) OVER w4 END AS rolling_4,
+       CASE WHEN count(*) OVER w8 = 8 THEN avg(units) OVER w8 END AS rolling_8,
+       CASE WHEN count(*) OVER w12 = 12 THEN avg(units) OVER w12 END AS rolling_12
+FROM wu WINDOW
+  w4 AS (PARTITION BY product ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+  w8 AS (PARTITION BY product ORDER BY week ROWS BETWEEN 7 PRECEDING AND CURRENT ROW),
+  w12 AS (PARTITION BY product ORDER BY week ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+CALENDAR_FIELDS_SQL = """
+SELECT DISTINCT product, CAST(date_trunc('week', week) AS DATE) AS week,
+       CAST(weekofyear(date_trunc('week', week)) AS INTEGER) AS week_number,
+       CAST(month(date_trunc('week', week)) AS INTEGER) AS month,
+       CAST(quarter(date_trunc('week', week)) AS INTEGER) AS quarter
+FROM store_week_sales WHERE week IS NOT NULL
+"""
+
+PRICE_RATIO_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, week, AVG(COALESCE(price, 0)) AS price, AVG(COALESCE(base_price, 0)) AS base_price,
+       CASE WHEN AVG(COALESCE(base_price, 0)) = 0 THEN 1.0
+            ELSE AVG(COALESCE(price, 0)) / AVG(COALESCE(base_price, 0)) END AS price_ratio
+FROM wl GROUP BY product, week
+"""
+
+TIME_SPLIT_SQL = f"""
+WITH {_LINES_SQL},
+numbered AS (SELECT product, week, row_number() OVER (PARTITION BY product ORDER BY week) - 11 AS pos,
+                    GREATEST(count(*) OVER (PARTITION BY product) - 11, 0) AS n FROM wu)
+SELECT product, week, CAST(pos AS INTEGER) AS pos, CAST(n AS INTEGER) AS n, pos <= floor(0.8 * n) AS is_train
+FROM numbered WHERE pos >= 1 AND n >= 10
+"""
+
+ELIGIBLE_SERIES_SQL = f"""
+WITH {_LINES_SQL},
+c AS (SELECT product, COUNT(*) AS n_weeks FROM wu GROUP BY product)
+SELECT product, n_weeks, GREATEST(n_weeks - 11, 0) AS n_complete, GREATEST(n_weeks - 11, 0) >= 10 AS eligible,
+       CASE WHEN GREATEST(n_weeks - 11, 0) >= 10 THEN CAST(floor(0.8 * (n_weeks - 11)) AS BIGINT) ELSE 0 END AS n_train
+FROM c
+"""
+
+NEXT_STEP_LAGS_SQL = f"""
+WITH {_LINES_SQL},
+complete AS (SELECT * FROM (SELECT product, week, units, row_number() OVER (PARTITION BY product ORDER BY week) AS rn FROM wu) WHERE rn >= 12),
+back AS (SELECT product, units, row_number() OVER (PARTITION BY product ORDER BY week DESC) AS b FROM complete)
+SELECT product,
+       COALESCE(MAX(units) FILTER (WHERE b = 1), MAX(units) FILTER (WHERE b = 1)) AS next_lag_1,
+       COALESCE(MAX(units) FILTER (WHERE b = 2), MAX(units) FILTER (WHERE b = 1)) AS next_lag_2,
+       COALESCE(MAX(units) FILTER (WHERE b = 4), MAX(units) FILTER (WHERE b = 1)) AS next_lag_4,
+       COALESCE(MAX(units) FILTER (WHERE b = 8), MAX(units) FILTER (WHERE b = 1)) AS next_lag_8
+FROM back GROUP BY product
+"""
+
+FUTURE_CALENDAR_SQL = f"""
+WITH {_LINES_SQL},
+last AS (SELECT product, MAX(week) AS last_week FROM wu GROUP BY product),
+tbl AS (SELECT MAX(week) AS hi FROM wu),
+steps AS (SELECT CAST(s AS INTEGER) AS step FROM range(1, 13) t(s))
+SELECT product, step,
+       CAST(last_week + CAST(7 + ((7 - isodow(last_week + 7)) % 7) + 7 * (step - 1) AS INTEGER) AS DATE) AS sunday_week,
+       CAST(hi + CAST(7 * step AS INTEGER) AS DATE) AS monday_week
+FROM last, tbl, steps
+"""
+
+GAP_FILL_CALENDAR_SQL = f"""
+WITH {_LINES_SQL},
+b AS (SELECT MIN(week) AS lo, MAX(week) AS hi FROM wu),
+cal AS (SELECT CAST(d AS DATE) AS week FROM b, generate_series(b.lo, b.hi, INTERVAL 7 DAY) t(d)),
+p AS (SELECT DISTINCT product FROM wu)
+SELECT p.product, cal.week, COALESCE(wu.units, 0.0) AS units
+FROM p CROSS JOIN cal LEFT JOIN wu ON wu.product = p.product AND wu.week = cal.week
+"""
+
+SERIES_BOUNDS_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, MIN(week) AS first_week, MAX(week) AS last_week, MIN(units) AS min_units,
+       MAX(units) AS max_units, COUNT(*) AS n_weeks
+FROM wu GROUP BY ROLLUP (product)
+"""
+
+SORTED_SERIES_SQL = f"""
+WITH {_LINES_SQL}
+SELECT product, week, units FROM wu ORDER BY product, week
+"""
+
+LAST_N_WEEKS_SQL = f"""
+WITH {_LINES_SQL},
+b AS (SELECT MIN(week) AS lo, MAX(week) AS hi FROM wu),
+cal AS (SELECT CAST(d AS DATE) AS week FROM b, generate_series(b.lo, b.hi, INTERVAL 7 DAY) t(d)),
+p AS (SELECT DISTINCT product FROM wu),
+g AS (SELECT p.product, cal.week, COALESCE(wu.units, 0.0) AS units
+      FROM p CROSS JOIN cal LEFT JOIN wu ON wu.product = p.product AND wu.week = cal.week)
+SELECT * FROM (SELECT product, week, units,
+                      CAST(row_number() OVER (PARTITION BY product ORDER BY week DESC) AS INTEGER) AS pos FROM g)
+WHERE pos <= 8
+"""

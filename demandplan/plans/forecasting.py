@@ -119,3 +119,19 @@ def naive_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     w = w.withColumn("forecast", F.lag("units").over(Window.partitionBy("product").orderBy("week")))
     scored = features.split_rows(w).filter(F.col("forecast").isNotNull())
     return reports.accuracy(scored.withColumnRenamed("units", "actual"), ["product", "is_train"])
+
+
+# Reference SQL (DuckDB, tables as views) stating what the naive benchmark returns.
+
+NAIVE_FORECAST_ACCURACY_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM store_week_sales),
+wl AS (SELECT * REPLACE (CAST(date_trunc('week', week) AS DATE) AS week) FROM lines WHERE week IS NOT NULL),
+wu AS (SELECT product, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units FROM wl GROUP BY product, week),
+r AS (SELECT product, week, units AS a, lag(units) OVER w AS f, row_number() OVER w - 11 AS pos,
+             GREATEST(count(*) OVER (PARTITION BY product) - 11, 0) AS n
+      FROM wu WINDOW w AS (PARTITION BY product ORDER BY week)),
+s AS (SELECT *, pos <= floor(0.8 * n) AS is_train FROM r WHERE pos >= 1 AND n >= 10 AND f IS NOT NULL)
+SELECT product, is_train, COUNT(*) AS n, AVG(abs(f - a)) AS mae, sqrt(AVG((f - a) * (f - a))) AS rmse,
+       100 * AVG(CASE WHEN a <> 0 THEN abs(f - a) / abs(a) END) AS mape
+FROM s GROUP BY product, is_train
+"""

@@ -96,3 +96,49 @@ def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     q = weekly_sales.start_weekly_sales(stream, f"{state}/out", f"{state}/checkpoint")
     q.awaitTermination()
     return weekly_sales.read_weekly_sales(spark, f"{state}/out")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the maintained tables hold.
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+WITH h AS (SELECT upload_id,
+                  list_transform(string_split(regexp_replace(line, '\\r$', ''), ','),
+                                 lambda x: upper(trim(trim(x), '"'))) AS names
+           FROM upload_lines WHERE line_no = 0),
+m AS (SELECT upload_id, len(names) AS n_columns,
+             list_filter(['WEEK', 'UNITS', 'SALES'], lambda r: NOT list_contains(names, r)) AS missing FROM h)
+SELECT upload_id, CAST(n_columns AS INTEGER) AS n_columns, len(missing) = 0 AS valid, missing FROM m
+"""
+
+OVERRIDE_LOG_MERGE_SQL = """
+WITH e AS (SELECT seq, week, new_value, planner,
+                  CASE lower(trim(value_type)) WHEN 'unit' THEN 'Unit' WHEN 'inventory' THEN 'Inventory' END AS value_type,
+                  NULLIF(trim(product), '') AS product
+           FROM plan_overrides WHERE new_value IS NOT NULL)
+SELECT product, week, value_type, arg_max(new_value, seq) AS new_value, MAX(seq) AS seq,
+       arg_max(planner, seq) AS planner
+FROM e WHERE value_type IS NOT NULL GROUP BY product, week, value_type
+"""
+
+SUPPLY_SETTINGS_CURRENT_SQL = """
+SELECT product, CAST(COALESCE(lead_time_weeks, 0) AS INTEGER) AS lead_time_weeks,
+       COALESCE(safety_pct, 0.0) AS safety_pct, COALESCE(safety_qty, 0.0) AS safety_qty,
+       COALESCE(opening_stock, 5.0) AS opening_stock, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY updated_at DESC) AS r FROM supply_settings)
+WHERE r = 1
+"""
+
+REPLY_CACHE_MERGE_SQL = """
+SELECT model, prompt, arg_max(reply_id, (created_at, reply_id)) AS reply_id,
+       arg_max(product, (created_at, reply_id)) AS product, arg_max(response, (created_at, reply_id)) AS response,
+       MAX(created_at) AS created_at, COUNT(DISTINCT reply_id) AS n_replies
+FROM llm_replies GROUP BY model, prompt
+"""
+
+WEEKLY_SALES_STREAM_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM store_week_sales),
+wl AS (SELECT * REPLACE (CAST(date_trunc('week', week) AS DATE) AS week) FROM lines WHERE week IS NOT NULL)
+SELECT product, week, CAST(COALESCE(SUM(units), 0) AS DOUBLE) AS units,
+       CAST(COALESCE(SUM(sales), 0) AS DOUBLE) AS sales, COUNT(*) AS n_lines
+FROM wl WHERE epoch(loaded_at) <= epoch(CAST(week + 35 AS TIMESTAMPTZ)) GROUP BY product, week
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,14 +167,14 @@ def llm_forecast_batch(dense: DataFrame, client: Callable[[str, str], str], mode
     replies.write.mode("overwrite").parquet(f"{out_dir}/replies")
     replies = dense.sparkSession.read.parquet(f"{out_dir}/replies")
     ok = replies.filter(F.col("response").isNotNull())
-    vals = parsed_values(ok).join(ok.select("reply_id", "product", "future_weeks"), ["reply_id"], "inner")
+    vals = parsed_values(ok).join(ok.select("reply_id", "product", "model", "future_weeks"), ["reply_id"], "inner")
     vals = vals.filter(F.col("step") <= F.size("future_weeks")).withColumn(
         "week", F.element_at("future_weeks", F.col("step")))
     clamped = text.clip_to_history(vals, history_bounds(dense))
     out = clamped.select("product", "model", "step", "week", "value", "clamped")
-    labels = dense.select(F.max("week")).first()[0]
-    weeks = [F.date_format(F.date_add(F.lit(labels), 7 * i), "dd-MM-yyyy") for i in range(1, 13)]
-    label_text = dense.sparkSession.range(1).select(*[w.alias(f"w{i}") for i, w in enumerate(weeks)]).first()
-    wide = reports.forecast_wide(out.withColumnRenamed("clamped", "v"), list(label_text), ["product"], "v")
+    # The pivot labels are the planning weeks: one bounded scalar is read.
+    last = dense.select(F.max("week")).first()[0]
+    labels = [(last + dt.timedelta(days=7 * i)).strftime("%d-%m-%Y") for i in range(1, 13)]
+    wide = reports.forecast_wide(out.withColumnRenamed("clamped", "v"), labels, ["product", "model"], "v")
     wide.write.mode("overwrite").option("header", True).csv(f"{out_dir}/forecast_csv")
     return out
