@@ -220,8 +220,8 @@ FROM d WHERE delay > 28 * 86400 GROUP BY week
 DUPLICATE_CELLS_SQL = f"""
 WITH {_LINES_SQL}
 SELECT store, product, week, COUNT(*) AS n_lines, CAST(COALESCE(SUM(units), 0) AS DOUBLE) AS total_units,
-       arg_max(line_id, (loaded_at, line_id)) AS latest_line_id,
-       arg_max(units, (loaded_at, line_id)) AS latest_units
+       arg_max({{'id': line_id, 'u': units}}, (loaded_at, line_id)).id AS latest_line_id,
+       arg_max({{'id': line_id, 'u': units}}, (loaded_at, line_id)).u AS latest_units
 FROM wl GROUP BY store, product, week HAVING COUNT(*) >= 2
 """
 
