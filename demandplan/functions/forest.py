@@ -4,6 +4,12 @@ Used by the grouped pandas step that forecasts each series on its own rows
 (a few hundred weekly rows at most), where MLlib's one-model-per-call
 estimators do not fit. Trees are grown on bootstrap samples with all
 features considered at every split and squared error as the criterion.
+
+All trees of a forest grow together, one depth level at a time: every node
+of every tree at that level finds its best split in the same few array
+operations, so the cost per node is a share of a vectorized pass rather than
+a Python call. Each feature's sample order is sorted once; a level only
+regroups it by node with a stable sort on small node numbers.
 """
 
 from __future__ import annotations
@@ -11,78 +17,137 @@ from __future__ import annotations
 import numpy as np
 
 
-def _best_split(X: np.ndarray, y: np.ndarray):
-    """The (feature, threshold) that most reduces squared error, or None."""
-    m = len(y)
-    order = np.argsort(X, axis=0, kind="stable")
-    cols = np.arange(X.shape[1])
-    xs = X[order, cols]
-    ys = y[order]
-    left_sum = np.cumsum(ys, axis=0)[:-1]
-    total = left_sum[-1] + ys[-1]
-    n_left = np.arange(1, m, dtype=float)[:, None]
-    n_right = m - n_left
-    gain = left_sum ** 2 / n_left + (total - left_sum) ** 2 / n_right
-    gain[xs[1:] <= xs[:-1]] = -np.inf
-    flat = int(np.argmax(gain))
-    i, j = divmod(flat, X.shape[1])
-    if not np.isfinite(gain[i, j]) or gain[i, j] <= total[j] ** 2 / m + 1e-12:
-        return None
-    t = (xs[i, j] + xs[i + 1, j]) / 2.0
-    # For neighbouring floats the midpoint can round up to the right value.
-    return j, (t if t < xs[i + 1, j] else xs[i, j])
+def _dense_ranks(X):
+    """Per column, the rank of each value among the column's distinct values."""
+    ranks = np.empty(X.shape, dtype=np.int64)
+    for j in range(X.shape[1]):
+        ranks[:, j] = np.unique(X[:, j], return_inverse=True)[1]
+    return ranks
+
 
+def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 375, max_depth: int = 10,
+               min_split: int = 10, seed: int = 42):
+    """Grow `n_trees` bootstrap regression trees together, one depth level at a time.
 
-def grow_tree(X: np.ndarray, y: np.ndarray, max_depth: int, min_split: int):
-    """A regression tree as parallel arrays (feature, threshold, left, right, value)."""
-    feat, thr, left, right, value = [], [], [], [], []
-    stack = [(np.arange(len(y)), 0, -1, False)]
-    while stack:
-        idx, depth, parent, is_right = stack.pop()
-        node = len(feat)
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        ys = y[idx]
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(float(ys.sum()) / len(ys))
-        if depth >= max_depth or len(idx) < max(min_split, 2) or np.all(ys == ys[0]):
-            continue
-        split = _best_split(X[idx], ys)
-        if split is None:
-            continue
-        j, t = split
-        feat[node], thr[node] = j, t
-        go_left = X[idx, j] <= t
-        if go_left.all() or not go_left.any():
-            continue
-        stack.append((idx[~go_left], depth + 1, node, True))
-        stack.append((idx[go_left], depth + 1, node, False))
-    return (np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(value))
+    Returns the trees as flat arrays (feature, threshold, left, right, value)
+    with the first `n_trees` nodes being the roots.
+    """
+    n, f = X.shape
+    rng = np.random.default_rng(seed)
+    rows = np.concatenate([rng.integers(0, n, n) for _ in range(n_trees)])
+    ys_all = y[rows]
+    ranks = _dense_ranks(X)[rows]
+    xs_all = X[rows]
+    node_of = np.repeat(np.arange(n_trees), n)
+    sums = np.bincount(node_of, weights=ys_all, minlength=n_trees)
+    feat = np.full(n_trees, -1, dtype=np.int64)
+    thr = np.zeros(n_trees)
+    left = np.full(n_trees, -1, dtype=np.int64)
+    right = np.full(n_trees, -1, dtype=np.int64)
+    value = sums / n
+    active = np.arange(n_trees)
+    cols = np.arange(f)
+    # each feature's sample order by value, computed once; levels only regroup it by node
+    presorted = np.argsort(ranks, axis=0, kind="stable")
+    need = max(min_split, 2)
+    for _ in range(max_depth):
+        if active.size == 0:
+            break
+        is_active = np.zeros(feat.size, dtype=bool)
+        is_active[active] = True
+        s = np.nonzero(is_active[node_of])[0]
+        if s.size == 0:
+            break
+        uniq, inv = np.unique(node_of[s], return_inverse=True)
+        cnt = np.bincount(inv)
+        ymin = np.full(uniq.size, np.inf)
+        ymax = np.full(uniq.size, -np.inf)
+        np.minimum.at(ymin, inv, ys_all[s])
+        np.maximum.at(ymax, inv, ys_all[s])
+        ok = (cnt >= need) & (ymax > ymin)
+        s = s[ok[inv]]
+        if s.size == 0:
+            break
+        uniq, inv = np.unique(node_of[s], return_inverse=True)
+        m, k = s.size, uniq.size
+        compact = np.full(rows.size, -1, dtype=np.int64)
+        compact[s] = inv
+        node_key = compact.astype(np.uint16) if k < 65536 else compact
+        order = np.empty((m, f), dtype=np.int64)
+        for jj in range(f):
+            col = presorted[:, jj]
+            col = col[compact[col] >= 0]
+            order[:, jj] = col[np.argsort(node_key[col], kind="stable")]
+        node_s = compact[order[:, 0]]
+        xs = xs_all[order, cols]
+        csum = np.cumsum(ys_all[order], axis=0)
+        start = np.searchsorted(node_s, np.arange(k), side="left")
+        end = np.searchsorted(node_s, np.arange(k), side="right")
+        base = np.where(start[:, None] > 0, csum[np.maximum(start - 1, 0)], 0.0)
+        total = csum[end - 1] - base
+        n_left = (np.arange(m) - start[node_s] + 1).astype(float)[:, None]
+        n_right = (end - start)[node_s].astype(float)[:, None] - n_left
+        left_sum = csum - base[node_s]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = left_sum ** 2 / n_left + (total[node_s] - left_sum) ** 2 / n_right
+        valid = np.zeros((m, f), dtype=bool)
+        valid[:-1] = (node_s[1:] == node_s[:-1])[:, None] & (xs[1:] > xs[:-1])
+        gain = np.where(valid, gain, -np.inf).reshape(-1)
+        # the first position of each node's largest gain (nodes are contiguous)
+        flat_node = np.repeat(node_s, f)
+        top = np.maximum.reduceat(gain, start * f)
+        cand = np.nonzero(gain == top[flat_node])[0]
+        best = cand[np.searchsorted(flat_node[cand], np.arange(k), side="left")]
+        parent = total[:, 0] ** 2 / (end - start)
+        splits = np.isfinite(gain[best]) & (gain[best] > parent + 1e-12)
+        if not splits.any():
+            break
+        p, j = np.divmod(best[splits], f)
+        lo_x, hi_x = xs[p, j], xs[p + 1, j]
+        t = (lo_x + hi_x) / 2.0
+        t = np.where(t < hi_x, t, lo_x)
+        split_nodes = uniq[splits]
+        first_child = feat.size + 2 * np.arange(split_nodes.size)
+        feat[split_nodes], thr[split_nodes] = j, t
+        left[split_nodes], right[split_nodes] = first_child, first_child + 1
+        # move the samples of split nodes to their children
+        slot = np.full(feat.size, -1, dtype=np.int64)
+        slot[split_nodes] = np.arange(split_nodes.size)
+        moving = s[slot[node_of[s]] >= 0]
+        sl = slot[node_of[moving]]
+        go_right = xs_all[moving, j[sl]] > t[sl]
+        node_of[moving] = first_child[sl] + go_right
+        n_new = 2 * split_nodes.size
+        child_ids = np.arange(feat.size, feat.size + n_new)
+        cs = np.bincount(node_of[moving] - feat.size, weights=ys_all[moving], minlength=n_new)
+        cc = np.bincount(node_of[moving] - feat.size, minlength=n_new)
+        feat = np.concatenate([feat, np.full(n_new, -1, dtype=np.int64)])
+        thr = np.concatenate([thr, np.zeros(n_new)])
+        left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])
+        right = np.concatenate([right, np.full(n_new, -1, dtype=np.int64)])
+        value = np.concatenate([value, cs / cc])
+        active = child_ids
+    return feat, thr, left, right, value, n_trees
 
 
-def predict_tree(tree, X: np.ndarray) -> np.ndarray:
-    feat, thr, left, right, value = tree
-    node = np.zeros(len(X), dtype=int)
+def predict_forest(forest, X_new: np.ndarray) -> np.ndarray:
+    """Mean prediction of the forest's trees for each row of `X_new`."""
+    feat, thr, left, right, value, n_trees = forest
+    r = len(X_new)
+    node = np.repeat(np.arange(n_trees), r)
+    row = np.tile(np.arange(r), n_trees)
     while True:
-        f = feat[node]
-        inner = f >= 0
+        fj = feat[node]
+        inner = fj >= 0
         if not inner.any():
-            return value[node]
-        rows = np.nonzero(inner)[0]
-        go_left = X[rows, f[rows]] <= thr[node[rows]]
-        node[rows] = np.where(go_left, left[node[rows]], right[node[rows]])
+            break
+        i = np.nonzero(inner)[0]
+        go_left = X_new[row[i], fj[i]] <= thr[node[i]]
+        node[i] = np.where(go_left, left[node[i]], right[node[i]])
+    return value[node].reshape(n_trees, r).mean(axis=0)
 
 
 def fit_predict_forest(X: np.ndarray, y: np.ndarray, X_new: np.ndarray, n_trees: int = 375,
                        max_depth: int = 10, min_split: int = 10, seed: int = 42) -> np.ndarray:
-    """Mean prediction of `n_trees` bootstrap trees, seeded for repeatability."""
-    rng = np.random.default_rng(seed)
-    n = len(y)
-    out = np.zeros(len(X_new))
-    for _ in range(n_trees):
-        idx = rng.integers(0, n, n)
-        out += predict_tree(grow_tree(X[idx], y[idx], max_depth, min_split), X_new)
-    return out / n_trees
+    """Fit a forest on (X, y) and predict X_new, seeded for repeatability."""
+    return predict_forest(fit_forest(X, y, n_trees, max_depth, min_split, seed), X_new)

@@ -135,3 +135,31 @@ SELECT product, is_train, COUNT(*) AS n, AVG(abs(f - a)) AS mae, sqrt(AVG((f - a
        100 * AVG(CASE WHEN a <> 0 THEN abs(f - a) / abs(a) END) AS mape
 FROM s GROUP BY product, is_train
 """
+
+
+def per_series_linear_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of each product's own linear model.
+
+    MAE, RMSE and MAPE per product on its training rows and on its
+    validation rows (the last 20% of complete rows, never fitted on), so a
+    planner can see where the per-series model generalizes.
+    """
+    fit = per_series_forecast(spark, data_dir, "linear").filter(F.col("role") != "future")
+    return reports.accuracy(fit.withColumn("is_train", F.col("role") == "train"), ["product", "is_train"])
+
+
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each product's own linear model beats the last-week forecast.
+
+    On validation rows: the naive MAE (previous week's units), the model MAE
+    and ``value_added = 1 - model_mae / naive_mae`` (NULL when the naive
+    forecast is perfect). Positive values mean the model helps.
+    """
+    fit = per_series_forecast(spark, data_dir, "linear").filter(F.col("role") == "valid")
+    model = reports.accuracy(fit, ["product"]).select("product", F.col("n").alias("n_valid"),
+                                                     F.col("mae").alias("model_mae"))
+    naive = naive_forecast_accuracy(spark, data_dir).filter(~F.col("is_train")).select(
+        "product", F.col("mae").alias("naive_mae"))
+    j = model.join(naive, ["product"], "left")
+    return j.withColumn("value_added", F.when(F.col("naive_mae") > 0,
+                                              1 - F.col("model_mae") / F.col("naive_mae")))
