@@ -201,7 +201,9 @@ def compare_scenario(plan: DataFrame, scenario: DataFrame | None, keys: Sequence
     The scenario's demand is consolidated by lead time first.
     ``demand_diff = base - new`` but ``inventory_diff = new - base`` (the
     signs differ on purpose), both rounded half-even to 2 places; NULL where
-    the scenario lacks the row.
+    the scenario lacks the row. When the scenario was derived from the plan
+    (it carries the plan's columns), use `compare_scenario_rows` instead and
+    skip the join.
     """
     base = plan.select(*keys, "week", "base_demand", "inventory", lead_time)
     if scenario is None:
@@ -210,8 +212,13 @@ def compare_scenario(plan: DataFrame, scenario: DataFrame | None, keys: Sequence
     else:
         joined = base.join(scenario.select(*keys, "week", "new_demand", "new_inventory"),
                            [*keys, "week"], "left")
-    joined = consolidate_demand(joined, keys, demand="new_demand", lead_time=lead_time,
-                                name="_cons")
+    return compare_scenario_rows(joined, keys, lead_time)
+
+
+def compare_scenario_rows(rows: DataFrame, keys: Sequence[str] = ("product",),
+                          lead_time: str = "lead_time_weeks") -> DataFrame:
+    """`compare_scenario` on one table holding both the plan and the scenario columns."""
+    joined = consolidate_demand(rows, keys, demand="new_demand", lead_time=lead_time, name="_cons")
     return joined.select(
         *keys, "week", "base_demand", "inventory",
         F.col("_cons").alias("new_demand"), "new_inventory",

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -37,17 +37,32 @@ FOREST_MIN_SPLIT = 10
 FOREST_SEED = 42
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit with the training rows kept in memory (spilling to disk) for the fit only.
+
+    Estimators read their input several times (statistics, then the solve or
+    the tree passes); training rows are weekly rows, far smaller than the
+    sales lines they come from, so keeping them avoids recomputing the whole
+    lineage on every pass. They are released as soon as the model exists.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> PipelineModel:
     """One unpenalized least-squares model with intercept over all rows.
 
     The normal-equation solver builds the Gram matrix with one distributed
-    aggregation, so the fit is a single pass over the training rows.
+    aggregation, so the solve is a single pass over the training rows.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     lr = LinearRegression(featuresCol="_features", labelCol=target, predictionCol="_pred",
                           regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                           solver="normal", standardization=True)
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    return _fit(Pipeline(stages=[assembler, lr]), train.select(*features, target))
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], target: str,
@@ -63,7 +78,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], target: str,
                                numTrees=num_trees, maxDepth=max_depth,
                                minInstancesPerNode=min_instances, featureSubsetStrategy="all",
                                bootstrap=True, subsamplingRate=1.0, seed=seed)
-    return Pipeline(stages=[assembler, rf]).fit(train)
+    return _fit(Pipeline(stages=[assembler, rf]), train.select(*features, target))
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str = "forecast",

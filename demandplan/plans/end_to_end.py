@@ -123,4 +123,4 @@ def per_product_forecast_plan(spark: SparkSession, data_dir: str, n_trees: int =
     base = inventory.project_inventory(grid, opening="opening_stock")
     edited = inventory.apply_overrides(base, inputs.overrides(spark, data_dir))
     scen = inventory.reproject_inventory(edited, opening="opening_stock")
-    return inventory.compare_scenario(base, scen)
+    return inventory.compare_scenario_rows(scen)

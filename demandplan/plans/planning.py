@@ -83,9 +83,12 @@ def lead_time_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline plan against the edited scenario, week by week."""
-    base = plan(spark, data_dir)
-    return inventory.compare_scenario(base, scenario(spark, data_dir))
+    """Baseline plan against the edited scenario, week by week.
+
+    The scenario is the plan with edits applied, row for row, so it already
+    carries the baseline columns and no join back to the plan is needed.
+    """
+    return inventory.compare_scenario_rows(scenario(spark, data_dir))
 
 
 def override_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for CPU-heavy per-series stages (model fits in Python).
 
-    Twice the cluster's cores, plus one so that it never equals the shuffle
+    Eight tasks per core, so that the last wave of tasks is short however
+    unevenly series hash; plus one so that it never equals the shuffle
     partition count: with an equal count the planner would drop the
     repartition as redundant and adaptive execution would then coalesce the
     (few bytes per series) shuffle into a handful of tasks.
     """
     cores = spark.sparkContext.defaultParallelism
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = 2 * cores + 1
+    n = 8 * cores + 1
     return n + 1 if n == shuffle else n
