@@ -367,3 +367,32 @@ SELECT value_type, product, week, seq,
        COALESCE(prev, CASE WHEN value_type = 'Unit' THEN base_demand ELSE inventory END) AS original_value, new_value
 FROM r WHERE k = 1
 """
+
+INVENTORY_MATRIX_SQL = f"""
+WITH {_BASE_SQL},
+g AS (SELECT p.product, p.o, w.week, GREATEST(0, a.forecast + a.safety_pct_adj) AS d
+      FROM (SELECT DISTINCT product, o FROM adj) p CROSS JOIN (SELECT DISTINCT week FROM adj) w
+      LEFT JOIN adj a ON a.product = p.product AND a.week = w.week)
+SELECT product, week,
+       CASE WHEN MAX(CASE WHEN d IS NULL THEN 1 ELSE 0 END) OVER c = 0
+            THEN o - (SUM(d) OVER c - FIRST_VALUE(d) OVER c) END AS inventory
+FROM g WINDOW c AS (PARTITION BY product ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def _plan_rows_sql(order: str) -> str:
+    """SQL for plan grid rows built with the first (ASC) or latest (DESC) settings version."""
+    return _BASE_SQL.replace("ORDER BY updated_at DESC", f"ORDER BY updated_at {order}")
+
+
+CHANGED_SERIES_SQL = f"""
+WITH old AS (WITH {_plan_rows_sql("ASC")} SELECT product, week, base_demand FROM grid),
+new AS (WITH {_plan_rows_sql("DESC")} SELECT product, week, base_demand FROM grid),
+o AS (SELECT product, COUNT(*) AS n_old, list(struct_pack(w := week, d := base_demand) ORDER BY week) AS s FROM old
+      GROUP BY product),
+n AS (SELECT product, COUNT(*) AS n_new, list(struct_pack(w := week, d := base_demand) ORDER BY week) AS s FROM new
+      GROUP BY product)
+SELECT COALESCE(o.product, n.product) AS product, COALESCE(n_old, 0) AS n_old, COALESCE(n_new, 0) AS n_new,
+       o.s IS DISTINCT FROM n.s AS changed
+FROM o FULL OUTER JOIN n ON o.product = n.product
+"""

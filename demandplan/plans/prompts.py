@@ -178,3 +178,68 @@ def llm_forecast_batch(dense: DataFrame, client: Callable[[str, str], str], mode
     wide = reports.forecast_wide(out.withColumnRenamed("clamped", "v"), labels, ["product", "model"], "v")
     wide.write.mode("overwrite").option("header", True).csv(f"{out_dir}/forecast_csv")
     return out
+
+
+# Reference SQL (DuckDB, tables as views) stating what the prompt jobs return.
+
+_DENSE_SQL = """
+lines AS (SELECT DISTINCT ON (line_id) * FROM store_week_sales),
+wl AS (SELECT * REPLACE (CAST(date_trunc('week', week) AS DATE) AS week) FROM lines WHERE week IS NOT NULL),
+wu AS (SELECT product, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units FROM wl GROUP BY product, week),
+b AS (SELECT MIN(week) AS lo, MAX(week) AS hi FROM wu),
+cal AS (SELECT CAST(d AS DATE) AS week FROM b, generate_series(b.lo, b.hi, INTERVAL 7 DAY) t(d)),
+dense AS (SELECT p.product, cal.week, COALESCE(wu.units, 0.0) AS units
+          FROM (SELECT DISTINCT product FROM wu) p CROSS JOIN cal
+          LEFT JOIN wu ON wu.product = p.product AND wu.week = cal.week),
+recent AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY week DESC) AS back FROM dense)
+"""
+
+FORECAST_PROMPTS_SQL = f"""
+WITH {_DENSE_SQL},
+h AS (SELECT product, string_agg(strftime(week, '%Y-%m-%d') || ': ' || CAST(CAST(trunc(units) AS BIGINT) AS VARCHAR)
+                                 || ' units', chr(10) ORDER BY week) AS history_text
+      FROM recent WHERE back <= 52 GROUP BY product),
+fw AS (SELECT list(CAST(hi + CAST(7 * s AS INTEGER) AS DATE) ORDER BY s) AS future_weeks,
+              '| Product ID | ' || string_agg(strftime(CAST(hi + CAST(7 * s AS INTEGER) AS DATE), '%d-%m-%Y'), ' | '
+                                              ORDER BY s) || ' |' AS table_header
+       FROM b, range(1, 13) t(s))
+SELECT h.product, h.history_text, fw.future_weeks, fw.table_header,
+       '| ' || h.product || ' |' || repeat(' [unit] |', 12) AS table_row
+FROM h, fw
+"""
+
+QUESTION_PROMPTS_SQL = f"""
+WITH {_DENSE_SQL},
+lvl AS (SELECT product, AVG(units) AS forecast
+        FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY week DESC) AS r FROM wu) WHERE r <= 4
+        GROUP BY product),
+hist AS (SELECT product, string_agg(strftime(week, '%Y-%m-%d') || ': ' || CAST(CAST(trunc(units) AS BIGINT) AS VARCHAR)
+                                    || ' units', chr(10) ORDER BY week) AS h
+         FROM recent WHERE back <= 8 GROUP BY product),
+fc AS (SELECT product, string_agg(strftime(CAST(d AS DATE), '%Y-%m-%d') || ': '
+                                  || CAST(CAST(trunc(forecast) AS BIGINT) AS VARCHAR) || ' units (forecast)',
+                                  chr(10) ORDER BY d) AS f
+       FROM lvl, generate_series(DATE '2024-12-30', DATE '2025-03-17', INTERVAL 7 DAY) t(d) GROUP BY product),
+ctx AS (SELECT hist.product, 'product ' || hist.product || chr(10) || hist.h || chr(10) || fc.f AS block
+        FROM hist JOIN fc USING (product)),
+q AS (SELECT DISTINCT question_id, product, question FROM planner_questions)
+SELECT q.question_id, MIN(q.question) AS question, CAST(COUNT(DISTINCT q.product) AS INTEGER) AS n_products,
+       string_agg(COALESCE(ctx.block, 'product ' || q.product), chr(10) ORDER BY q.product) AS context
+FROM q LEFT JOIN ctx ON ctx.product = q.product
+GROUP BY q.question_id
+"""
+
+OVERRIDE_NOTES_SQL = """
+WITH e AS (SELECT seq, week, new_value,
+                  CASE lower(trim(value_type)) WHEN 'unit' THEN 'Unit' WHEN 'inventory' THEN 'Inventory' END AS value_type,
+                  NULLIF(trim(product), '') AS product
+           FROM plan_overrides WHERE new_value IS NOT NULL),
+w AS (SELECT product, week, value_type, arg_max(new_value, seq) AS v, MAX(seq) AS seq
+      FROM e WHERE value_type IS NOT NULL AND product IS NOT NULL GROUP BY product, week, value_type),
+t AS (SELECT *, regexp_replace(regexp_replace(printf('%.2f', round_even(v, 2)), '(\\.\\d*?)0+$', '\\1'), '\\.$', '') AS txt
+      FROM w)
+SELECT product, CAST(COUNT(*) AS INTEGER) AS n_edits,
+       string_agg(value_type || ' ' || strftime(week, '%Y-%m-%d') || ': ' || CASE WHEN txt = '-0' THEN '0' ELSE txt END,
+                  chr(10) ORDER BY seq) AS notes
+FROM t GROUP BY product
+"""
