@@ -370,7 +370,8 @@ FROM r WHERE k = 1
 
 INVENTORY_MATRIX_SQL = f"""
 WITH {_BASE_SQL},
-g AS (SELECT p.product, p.o, w.week, GREATEST(0, a.forecast + a.safety_pct_adj) AS d
+g AS (SELECT p.product, p.o, w.week,
+             CASE WHEN a.product IS NOT NULL THEN GREATEST(0, a.forecast + a.safety_pct_adj) END AS d
       FROM (SELECT DISTINCT product, o FROM adj) p CROSS JOIN (SELECT DISTINCT week FROM adj) w
       LEFT JOIN adj a ON a.product = p.product AND a.week = w.week)
 SELECT product, week,
