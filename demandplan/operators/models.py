@@ -67,17 +67,23 @@ def fit_linear(train: DataFrame, features: Sequence[str], target: str) -> Pipeli
 
 def fit_forest(train: DataFrame, features: Sequence[str], target: str,
                num_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
-               min_instances: int = FOREST_MIN_SPLIT // 2, seed: int = FOREST_SEED) -> PipelineModel:
+               min_instances: int = FOREST_MIN_SPLIT // 2, seed: int = FOREST_SEED,
+               max_memory_mb: int = 48) -> PipelineModel:
     """One random forest over all rows: bootstrap samples, all features per split.
 
     MLlib bins continuous features and limits child size rather than parent
     size, so ``min_instances`` half of the split minimum approximates it.
+    ``max_memory_mb`` bounds the split statistics each task aggregates at
+    once; every concurrent task on an executor holds that much, so a small
+    bound trades a few more passes over the cached rows for a fit that
+    cannot run the executors out of memory.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     rf = RandomForestRegressor(featuresCol="_features", labelCol=target, predictionCol="_pred",
                                numTrees=num_trees, maxDepth=max_depth,
                                minInstancesPerNode=min_instances, featureSubsetStrategy="all",
-                               bootstrap=True, subsamplingRate=1.0, seed=seed)
+                               bootstrap=True, subsamplingRate=1.0, seed=seed,
+                               maxMemoryInMB=max_memory_mb)
     return _fit(Pipeline(stages=[assembler, rf]), train.select(*features, target))
 
 
