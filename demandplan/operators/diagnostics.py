@@ -144,13 +144,21 @@ def approx_quantiles(df: DataFrame, by: Sequence[str], value: str,
     return g.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def is_late(week: str = "week", loaded_at: str = "loaded_at", after_days: int = LATE_AFTER_DAYS):
+    """True when a line arrived more than `after_days` after its week ended (UTC)."""
+    limit_us = (F.unix_date(week) + 7 + after_days).cast("long") * 86400 * 1000000
+    return F.unix_micros(loaded_at) > limit_us
+
+
 def late_lines(lines: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per week: lines that arrived more than `after_days` after the week ended.
 
     Whole days of delay count from the Monday + 7 days, truncated.
     """
-    week_end = F.to_timestamp(F.date_add("week", 7))
-    delay_s = F.unix_micros("loaded_at") / 1000000 - F.unix_seconds(week_end)
+    # Seconds since the week ended (Monday + 7 days, midnight UTC), computed
+    # from day and microsecond counts so the session time zone plays no part.
+    week_end_s = (F.unix_date("week") + 7).cast("long") * 86400
+    delay_s = F.unix_micros("loaded_at") / 1000000 - week_end_s
     late = lines.withColumn("_delay", delay_s).filter(F.col("_delay") > after_days * 86400)
     return late.groupBy("week").agg(
         F.count(F.lit(1)).alias("late_lines"),

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandplan.functions.dates import monday
-from demandplan.operators.diagnostics import LATE_AFTER_DAYS
+from demandplan.operators.diagnostics import LATE_AFTER_DAYS, is_late
 
 
 def counted_lines(lines: DataFrame, dedupe_delay: str = "1 day",
                   late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Stream of lines that count: week snapped, copies and late lines removed."""
     snapped = lines.filter(F.col("week").isNotNull()).withColumn("week", monday("week"))
-    on_time = snapped.filter(F.col("loaded_at") <= F.to_timestamp(F.date_add("week", 7 + late_after_days)))
+    on_time = snapped.filter(~is_late("week", "loaded_at", late_after_days))
     return on_time.withWatermark("loaded_at", dedupe_delay).dropDuplicatesWithinWatermark(["line_id"])
 
 
