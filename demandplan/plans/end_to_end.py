@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandplan.operators import features, inventory, models, prepare, reports, supply
-from demandplan.plans import inputs, planning
+from demandplan.operators import calendar, features, inventory, models, reports, supply
+from demandplan.plans import inputs
 from demandplan.plans.features import model_rows
 from demandplan.plans.forecasting import UNIT_FEATURES, history_and_future, split_table
 from demandplan.sources import tables
-from demandplan.operators import calendar
 
 
 def _materialize(df: DataFrame) -> DataFrame:

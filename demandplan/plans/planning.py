@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from demandplan.operators import inventory, reports, supply
 from demandplan.plans import inputs
-from demandplan.sources import tables
 
 
 def lead_time_shift(spark: SparkSession, data_dir: str) -> DataFrame:

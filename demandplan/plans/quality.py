@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandplan.operators import calendar, diagnostics, prepare, reports
+from demandplan.operators import diagnostics, prepare, reports
 from demandplan.plans import inputs, planning
 from demandplan.sources import tables
 

@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from demandplan.functions.forest import fit_predict_forest
 from demandplan.operators import models

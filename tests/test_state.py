@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import shutil
 
-from pyspark.sql import functions as F
 
 from demandplan.streaming import merges, weekly_sales
 from demandplan.streaming.state import VersionedTable
