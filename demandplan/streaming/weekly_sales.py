@@ -2,7 +2,10 @@
 
 Lines are read with Structured Streaming in arrival order. A line counts
 once per id: copies carry the same arrival time, so a de-duplication state
-bounded by an arrival-time watermark removes them. A line is late, and
+bounded by an arrival-time watermark removes them. The watermark trails the
+newest arrival by `dedupe_delay` (7 days by default): lines may arrive that
+much out of order and still count, and the state holds that many days of
+line ids. A line is late, and
 ignored, when it arrives more than 28 days after its week ended; that rule
 depends only on the line itself, so it is a plain filter. Each micro-batch
 adds its weekly partial sums to a folder named by the batch id: replaying a
@@ -17,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandplan.functions.dates import monday
+from demandplan.streaming.state import VersionedTable, list_dirs
 from demandplan.operators.diagnostics import LATE_AFTER_DAYS, is_late
 
 
-def counted_lines(lines: DataFrame, dedupe_delay: str = "1 day",
+def counted_lines(lines: DataFrame, dedupe_delay: str = "7 days",
                   late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Stream of lines that count: week snapped, copies and late lines removed."""
     snapped = lines.filter(F.col("week").isNotNull()).withColumn("week", monday("week"))
@@ -29,7 +33,7 @@ def counted_lines(lines: DataFrame, dedupe_delay: str = "1 day",
 
 
 def start_weekly_sales(lines: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True, dedupe_delay: str = "1 day") -> StreamingQuery:
+                       available_now: bool = True, dedupe_delay: str = "7 days") -> StreamingQuery:
     """Start the stream; partial weekly sums go to `out_dir`/partials."""
     counted = counted_lines(lines.select("line_id", "week", "product", "units", "sales", "loaded_at"),
                             dedupe_delay)
@@ -46,9 +50,45 @@ def start_weekly_sales(lines: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
-def read_weekly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The weekly table: partial sums of all completed batches added up."""
-    parts = spark.read.parquet(f"{out_dir}/partials")
-    return parts.groupBy("product", "week").agg(
+def _sum_partials(df: DataFrame) -> DataFrame:
+    return df.groupBy("product", "week").agg(
         F.sum("units").alias("units"), F.sum("sales").alias("sales"),
         F.sum("n_lines").cast("long").alias("n_lines"))
+
+
+def _compacted(spark: SparkSession, out_dir: str):
+    """The latest compacted table and the last batch it covers (or None, -1)."""
+    table = VersionedTable(spark, f"{out_dir}/compacted")
+    cur = table.current()
+    if cur is None:
+        return None, -1
+    upto = cur.select(F.max("upto_batch")).first()[0]
+    return cur.drop("upto_batch"), (-1 if upto is None else int(upto))
+
+
+def compact_weekly_sales(spark: SparkSession, out_dir: str) -> int:
+    """Fold the partial sums of finished batches into a new compacted version.
+
+    Nothing is removed: the compacted table records the last batch it
+    covers, and readers take later batches from their partial folders, so a
+    long-running stream is read from one table plus a few recent batches.
+    Returns the last batch covered.
+    """
+    batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, f"{out_dir}/partials") if n.startswith("batch=")]
+    cur, upto = _compacted(spark, out_dir)
+    newest = max(batches, default=-1)
+    if newest <= upto:
+        return upto
+    parts = spark.read.parquet(f"{out_dir}/partials").filter(
+        (F.col("batch") > upto) & (F.col("batch") <= newest)).drop("batch")
+    both = parts if cur is None else cur.unionByName(parts)
+    VersionedTable(spark, f"{out_dir}/compacted").commit(
+        _sum_partials(both).withColumn("upto_batch", F.lit(newest)))
+    return newest
+
+
+def read_weekly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The weekly table: the compacted sums plus the partial sums of later batches."""
+    cur, upto = _compacted(spark, out_dir)
+    parts = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch") > upto).drop("batch")
+    return _sum_partials(parts if cur is None else cur.unionByName(parts))

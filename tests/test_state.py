@@ -88,6 +88,21 @@ def test_weekly_stream_resumes_without_loss_or_double_count(spark, scratch_dir):
     stream = spark.readStream.schema(schema).parquet(src)
     weekly_sales.start_weekly_sales(stream, out, ckpt).awaitTermination()
     weekly_sales.start_weekly_sales(stream, out, ckpt).awaitTermination()
-    got = {(r["product"], r["week"]): (r["units"], r["sales"], r["n_lines"])
-           for r in weekly_sales.read_weekly_sales(spark, out).collect()}
-    assert got == {("P", wk): (2.0, 25.0, 2), ("Q", wk + dt.timedelta(days=7)): (1.0, 10.0, 1)}
+    want = {("P", wk): (2.0, 25.0, 2), ("Q", wk + dt.timedelta(days=7)): (1.0, 10.0, 1)}
+
+    def read():
+        return {(r["product"], r["week"]): (r["units"], r["sales"], r["n_lines"])
+                for r in weekly_sales.read_weekly_sales(spark, out).collect()}
+
+    assert read() == want
+    upto = weekly_sales.compact_weekly_sales(spark, out)
+    assert read() == want
+    assert weekly_sales.compact_weekly_sales(spark, out) == upto
+    later = wk + dt.timedelta(days=7)
+    spark.createDataFrame([(6, later, "P", 1.0, 1.0, dt.datetime(2024, 1, 20))], schema).write.parquet(f"{src}/part=3")
+    stream = spark.readStream.schema(schema).parquet(src)
+    weekly_sales.start_weekly_sales(stream, out, ckpt).awaitTermination()
+    want[("P", later)] = (1.0, 1.0, 1)
+    assert read() == want
+    weekly_sales.compact_weekly_sales(spark, out)
+    assert read() == want
