@@ -123,3 +123,29 @@ def per_product_forecast_plan(spark: SparkSession, data_dir: str, n_trees: int =
     edited = inventory.apply_overrides(base, inputs.overrides(spark, data_dir))
     scen = inventory.reproject_inventory(edited, opening="opening_stock")
     return inventory.compare_scenario_rows(scen)
+
+
+def store_product_plan(spark: SparkSession, data_dir: str, horizon: int = inputs.HORIZON) -> DataFrame:
+    """The inventory plan per store and product, since stock is replenished per store.
+
+    Each store-product series gets the baseline forecast (mean of its last 4
+    weekly unit totals) on the planning weeks, shifted by the product's lead
+    time with its safety stock, laid on the plan grid and run down from the
+    store's last recorded inventory of the product (the product's opening
+    stock setting, else 5, when the store never recorded any).
+    """
+    keys = ["store", "product"]
+    lines = inputs.sales_lines(spark, data_dir, ("line_id", "week", "store", "product", "units", "inventory"))
+    # Units count 0 when missing; inventory stays missing unless some line recorded it.
+    weekly = lines.groupBy(*keys, "week").agg(
+        F.sum(F.coalesce("units", F.lit(0.0))).alias("units"), F.sum("inventory").alias("recorded"))
+    opening = weekly.groupBy(*keys).agg(
+        F.max_by("recorded", F.when(F.col("recorded").isNotNull(), F.col("week"))).alias("last_inventory"))
+    base = supply.stand_in_forecast(weekly, inputs.PLANNING_START, keys, horizon=horizon)
+    adj = supply.with_settings(base, inputs.settings(spark, data_dir))
+    adj = supply.add_safety_stock(supply.shift_lead_time(adj, "lead_time_weeks"), "safety_pct")
+    grid = inventory.complete_grid(adj, keys, carry=("lead_time_weeks", "opening_stock"))
+    grid = grid.join(opening, keys, "left").withColumn(
+        "opening", F.coalesce("last_inventory", "opening_stock", F.lit(supply.SETTING_DEFAULTS["opening_stock"])))
+    return inventory.project_inventory(grid, keys, opening="opening").select(
+        *keys, "week", "base_demand", "inventory", "lead_time_weeks")
