@@ -54,7 +54,7 @@ def test_approx_aggregates_within_tolerance(spark, sf001):
     lines = w[w["week"].notna()].copy()
     lines["category"] = lines["category"].fillna("Unknown")
     lines["year"] = pd.to_datetime(lines["week"]).dt.isocalendar().year.astype(int)
-    exact = lines.groupby(["category", "year"]).apply(
+    exact = lines.groupby(["category", "year"])[["store", "product", "line_id"]].apply(
         lambda g: pd.Series({"pairs": len(set(zip(g["store"], g["product"]))), "ids": g["line_id"].nunique()}))
     got2 = {(r["category"], r["year"]): r for r in quality.approx_distinct_series(spark, sf001).collect()}
     assert len(got2) == len(exact)
