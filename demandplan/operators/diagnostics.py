@@ -179,3 +179,33 @@ def duplicate_cells(lines: DataFrame, cell: Sequence[str] = ("store", "product",
     return g.filter(F.col("n_lines") >= 2).select(
         *cell, "n_lines", "total_units", F.col("_l.line_id").alias("latest_line_id"),
         F.col("_l.units").alias("latest_units"))
+
+
+def promotion_lift(weekly: DataFrame, keys: Sequence[str] = ("product",), value: str = "units") -> DataFrame:
+    """Mean weekly units in promoted weeks (display or feature) against other weeks.
+
+    ``lift = promo_mean / base_mean - 1``; NULL when either kind of week is
+    missing or the base mean is not positive.
+    """
+    promo = (F.col("display") == 1) | (F.col("feature") == 1)
+    g = weekly.groupBy(*keys).agg(
+        F.count(F.when(promo, 1)).alias("promo_weeks"),
+        F.count(F.when(~promo, 1)).alias("base_weeks"),
+        F.avg(F.when(promo, F.col(value))).alias("promo_mean"),
+        F.avg(F.when(~promo, F.col(value))).alias("base_mean"))
+    lift = F.when(F.col("base_mean") > 0, F.col("promo_mean") / F.col("base_mean") - 1)
+    return g.withColumn("lift", lift)
+
+
+def price_elasticity(weekly: DataFrame, keys: Sequence[str] = ("product",), value: str = "units",
+                     price: str = "price", min_weeks: int = 3) -> DataFrame:
+    """Log-log least-squares slope of units on price per series.
+
+    Only weeks with positive units and price count; series with fewer than
+    `min_weeks` of them, or a constant price, get NULL.
+    """
+    ok = (F.col(value) > 0) & (F.col(price) > 0)
+    g = weekly.filter(ok).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.regr_slope(F.ln(F.col(value)), F.ln(F.col(price))).alias("_e"))
+    return g.select(*keys, "n_weeks", F.when(F.col("n_weeks") >= min_weeks, F.col("_e")).alias("elasticity"))

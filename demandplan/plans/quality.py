@@ -283,3 +283,39 @@ SELECT store, store_type,
        CAST(COALESCE(store_type = 'Supermarket', false) AS INTEGER) AS is_supermarket
 FROM stores
 """
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: mean weekly units with and without display or feature promotion, and the lift."""
+    w = inputs.weekly(spark, data_dir)
+    return diagnostics.promotion_lift(w).select("product", "promo_weeks", "base_weeks", "promo_mean",
+                                                "base_mean", "lift")
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: log-log slope of weekly units on mean selling price."""
+    return diagnostics.price_elasticity(inputs.weekly(spark, data_dir))
+
+
+PROMOTION_LIFT_SQL = f"""
+WITH {_LINES_SQL},
+w AS (SELECT product, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units,
+             MAX(COALESCE(display, 0)) AS display, MAX(COALESCE(feature, 0)) AS feature
+      FROM wl GROUP BY product, week),
+g AS (SELECT product,
+             COUNT(*) FILTER (WHERE display = 1 OR feature = 1) AS promo_weeks,
+             COUNT(*) FILTER (WHERE NOT (display = 1 OR feature = 1)) AS base_weeks,
+             AVG(units) FILTER (WHERE display = 1 OR feature = 1) AS promo_mean,
+             AVG(units) FILTER (WHERE NOT (display = 1 OR feature = 1)) AS base_mean
+      FROM w GROUP BY product)
+SELECT *, CASE WHEN base_mean > 0 THEN promo_mean / base_mean - 1 END AS lift FROM g
+"""
+
+PRICE_ELASTICITY_SQL = f"""
+WITH {_LINES_SQL},
+w AS (SELECT product, week, CAST(SUM(COALESCE(units, 0)) AS DOUBLE) AS units, AVG(COALESCE(price, 0)) AS price
+      FROM wl GROUP BY product, week),
+g AS (SELECT product, COUNT(*) AS n_weeks, regr_slope(ln(units), ln(price)) AS e
+      FROM w WHERE units > 0 AND price > 0 GROUP BY product)
+SELECT product, n_weeks, CASE WHEN n_weeks >= 3 THEN e END AS elasticity FROM g
+"""
