@@ -129,14 +129,25 @@ def forecast_wide(forecast: DataFrame, labels: Sequence[str], keys: Sequence[str
 def dimension_values(df: DataFrame, cols: Sequence[str], unknown: str = "Unknown") -> DataFrame:
     """Sorted distinct values of each dimension, with their rank.
 
-    All dimensions come from one scan: the columns are unpivoted, then the
-    distinct pairs are ranked within their dimension.
+    All dimensions come from one scan: the columns are unpivoted and the
+    distinct pairs are range-partitioned by (dimension, value), so each task
+    holds one contiguous slice of the sorted values. Ranks are the position
+    within the slice plus the number of the dimension's values in earlier
+    slices (a small per-slice count table), so no task ever holds a whole
+    dimension, however many distinct values it has.
     """
     from pyspark.sql import Window
     long = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit(unknown)).alias(c) for c in cols]) \
         .unpivot([], list(cols), "dimension", "value").distinct()
-    w = Window.partitionBy("dimension").orderBy(F.col("value").cast("binary"))
-    return long.withColumn("rank", F.row_number().over(w).cast("int"))
+    n = df.sparkSession.sparkContext.defaultParallelism
+    sliced = long.repartitionByRange(n, "dimension", "value").withColumn("_slice", F.spark_partition_id())
+    local = sliced.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("_slice", "dimension").orderBy("value")))
+    counts = local.groupBy("_slice", "dimension").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("dimension").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (local.join(offsets.select("_slice", "dimension", "_off"), ["_slice", "dimension"])
+            .select("dimension", "value", (F.col("_off") + F.col("_pos")).cast("int").alias("rank")))
 
 
 # Descriptions of the known sales columns, in our own words.
