@@ -163,3 +163,14 @@ def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
     j = model.join(naive, ["product"], "left")
     return j.withColumn("value_added", F.when(F.col("naive_mae") > 0,
                                               1 - F.col("model_mae") / F.col("naive_mae")))
+
+
+def per_series_forest_accuracy(spark: SparkSession, data_dir: str,
+                               n_trees: int = models.FOREST_TREES) -> DataFrame:
+    """Held-out accuracy of each product's own random forest.
+
+    MAE, RMSE and MAPE per product on its training rows and on its
+    validation rows, to compare with `per_series_linear_accuracy`.
+    """
+    fit = per_series_forecast(spark, data_dir, "forest", n_trees).filter(F.col("role") != "future")
+    return reports.accuracy(fit.withColumn("is_train", F.col("role") == "train"), ["product", "is_train"])
