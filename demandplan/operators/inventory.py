@@ -122,13 +122,15 @@ def apply_overrides(plan: DataFrame, overrides: DataFrame, keys: Sequence[str] =
     Edits that match no plan cell do nothing; no edits give the plan itself.
     `overrides` is the normalized edit log.
     """
-    latest = latest_overrides(overrides, keys)
+    # One aggregation finds, per cell, the highest-seq edit of each type;
+    # rows whose keys are NULL are the blank (all-series) edits of that week.
+    cells = _pivot_edits(overrides, [*keys, "week"])
     blank_cond = F.lit(True)
     for k in keys:
         blank_cond = blank_cond & F.col(k).isNull()
-    keyed = _pivot_edits(latest.filter(~blank_cond), [*keys, "week"])
-    blank = _pivot_edits(latest.filter(blank_cond), ["week"])
-    blank = blank.select("week", *[F.col(c).alias(f"b_{c}") for c in ("unit_v", "unit_s", "inv_v", "inv_s")])
+    keyed = cells.filter(~blank_cond)
+    blank = cells.filter(blank_cond).select(
+        "week", *[F.col(c).alias(f"b_{c}") for c in ("unit_v", "unit_s", "inv_v", "inv_s")])
 
     def winner(tag: str) -> Column:
         ks, bs = F.col(f"{tag}_s"), F.col(f"b_{tag}_s")
