@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandplan.llm import decontaminate, jaccard, language, packing, private_data, token_files, toxicity
+from demandplan.llm import (
+    decontaminate,
+    html_text,
+    jaccard,
+    language,
+    packing,
+    private_data,
+    simhash,
+    token_files,
+    toxicity,
+)
 from demandplan.session import fresh_dir
 
 HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
@@ -79,3 +89,39 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                         listed(every).alias("spans"))
+
+
+def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.page_texts(_read(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, and their likeness to each other and to the next document.
+
+    For documents with an id divisible by 50, ``n_similar`` counts the other
+    documents whose fingerprint differs in at most three bits.
+    """
+    pairs = simhash.with_next_text(_read(spark, data_dir, "documents")).withColumn(
+        "edited", simhash.edited(F.col("text"), F.col("next_text")))
+    facts = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
+                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")).dropDuplicates(["doc_id"])
+    texts = pairs.select("doc_id", F.posexplode(F.array("text", "edited")).alias("kind", "text"))
+    path = fresh_dir(spark, "fingerprints")
+    simhash.fingerprints(texts, ["doc_id", "kind"]).write.parquet(path)
+    prints = spark.read.parquet(path)
+    own = prints.where("kind = 0").select("doc_id", "fingerprint")
+    changed = prints.where("kind = 1").select("doc_id", F.col("fingerprint").alias("edited"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
+    copies = own.groupBy("fingerprint").count()
+    similar = (simhash.within_radius(own.where("doc_id % 50 = 0"), own)
+               .join(copies.withColumnRenamed("fingerprint", "other"), "other")
+               .groupBy("fingerprint").agg((F.sum("count") - 1).alias("n_similar")))
+    none = F.lit(0).cast("long")
+    found = (facts.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left")
+             .join(similar, "fingerprint", "left"))
+    fp, edit, after = (F.coalesce(c, none) for c in ("fingerprint", "edited", "following"))
+    return found.select("doc_id", "n_chars", "edited_sha256", F.lpad(F.lower(F.hex(fp)), 16, "0").alias("fingerprint"),
+                        F.lpad(F.lower(F.hex(edit)), 16, "0").alias("edited_fingerprint"),
+                        simhash.likeness(fp, edit).alias("near_edited"), simhash.likeness(fp, after).alias("near_next"),
+                        F.when(F.col("doc_id") % 50 == 0, F.coalesce("n_similar", none)).alias("n_similar"))
