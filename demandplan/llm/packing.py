@@ -3,8 +3,8 @@
 The token stream is cut where a document or, at a small price, a sentence
 ends. The cuts minimise padding plus the prices of cutting documents. A cut's
 best predecessor is the cheapest one within a sequence's length, which a
-monotone queue keeps at hand; sequences whose length is a power of two need no
-padding and are tried as well.
+monotone queue keeps at hand. Sequences whose length is a power of two need no
+padding; they are tried near the end, where a short rest would otherwise be padded.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ def best_cuts(ends: list[int], prices: list[int], length: int) -> list[int]:
     Minimises the padding of all sequences from 0 on plus the prices of the cuts.
     """
     powers = [1 << k for k in range(length.bit_length()) if 1 << k < length]
+    tail = (ends[-1] if ends else 0) - 2 * length
     at = {0: 0}
     points, cost, back = [0, *ends], [0], [0]
     queue: deque[int] = deque([0])  # ascending cost + position
@@ -42,15 +43,16 @@ def best_cuts(ends: list[int], prices: list[int], length: int) -> list[int]:
             queue.popleft()
         i = queue[0]
         best, via = keys[i] + length - e, i
-        for p in powers:
-            i = at.get(e - p, -1)
-            if i >= 0 and cost[i] < best:
-                best, via = cost[i], i
+        if e > tail:
+            for p in powers:
+                i = at.get(e - p, -1)
+                if i >= 0 and cost[i] < best:
+                    best, via = cost[i], i
+            at[e] = j
         best += prices[j - 1]
         cost.append(best)
         back.append(via)
         keys.append(best + e)
-        at[e] = j
         while queue and keys[queue[-1]] >= best + e:
             queue.pop()
         queue.append(j)

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 _NOT_PLAIN = re.compile("[^\t-\r\x20-\x7e\xc0-įı-ɏЀ-ҁҊ-ӿ‐-‧]|<\\|")
-_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+_PIECE = re.compile(r"[a-zß-öø-ɏЀ-ҁҊ-ӿ]+|\d|'(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~×÷‐-‧]+")
 
 
 def _byte_symbols() -> list[str]:
@@ -26,42 +27,33 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
+class _Slots(dict):
+    """Word to slot; an unknown word is encoded when it is first looked up."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.symbols = model, _byte_symbols()
+        self.starts, self.sizes, self.flat = array("q"), array("q"), array("I")
+
+    def __missing__(self, word: str) -> int:
+        written = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
+        ids = [t.id for t in self.model.tokenize(written)]
+        self.starts.append(len(self.flat))
+        self.sizes.append(len(ids))
+        self.flat.extend(ids)
+        self[word] = slot = len(self)
+        return slot
+
+
 class WordEncoder:
-    """Encodes texts with one tokenizer file; holds at most ``cached_words`` words."""
+    """Encodes texts with one tokenizer file; starts its cache anew after ``cached_words`` words."""
 
     def __init__(self, path: str, cached_words: int = 500_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.symbols = _byte_symbols()
         self.cached_words = cached_words
-        self._reset()
-
-    def _reset(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.starts = np.zeros(1024, np.int64)
-        self.sizes = np.zeros(1024, np.int64)
-        self.flat = np.zeros(4096, np.uint32)
-        self.used = 0
-
-    def _learn(self, words: set[str]) -> None:
-        """Give each new word a slot with its ids."""
-        symbols, tokenize = self.symbols, self.model.tokenize
-        ids = [[t.id for t in tokenize(w if w.isascii() else "".join([symbols[b] for b in w.encode()]))]
-               for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        first, total = len(self.slots), int(sizes.sum())
-        while first + len(words) > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        while self.used + total > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.starts[first:first + len(words)] = self.used + np.cumsum(sizes) - sizes
-        self.sizes[first:first + len(words)] = sizes
-        self.flat[self.used:self.used + total] = np.fromiter((i for x in ids for i in x), np.uint32, total)
-        self.used += total
-        self.slots.update(zip(words, range(first, first + len(words)), strict=True))
+        self.slots = _Slots(self.tokenizer.model)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text (null: none) as unsigned 32-bit integers."""
@@ -70,19 +62,16 @@ class WordEncoder:
         if _NOT_PLAIN.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         words = _PIECE.findall(text.lower())
-        try:
-            at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            new = set(words).difference(self.slots)
-            if len(self.slots) + len(new) > self.cached_words:
-                self._reset()
-                new = set(words)
-            self._learn(new)
-            at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
-        sizes = self.sizes[at]
+        if len(self.slots) > self.cached_words:
+            self.slots = _Slots(self.tokenizer.model)
+        slots = self.slots
+        at = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
+        if not len(at):
+            return np.zeros(0, np.uint32)
+        sizes = np.frombuffer(slots.sizes, np.int64)[at]
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(total)]
+        first = np.repeat(np.frombuffer(slots.starts, np.int64)[at] - ends + sizes, sizes)
+        return np.frombuffer(slots.flat, np.uint32)[first + np.arange(len(first))]
 
 
 @lru_cache(maxsize=1)
