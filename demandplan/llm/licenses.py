@@ -46,7 +46,7 @@ def template_vectors(templates: list[tuple[str, str]], threshold: float):
         vector = sorted(((n * idf[w] / size, w) for w, n in words.items()))
         rows += [(k, name, w, v) for v, w in vector]
         rest = 0.0  # words that together stay below the threshold decide nothing
-        for v, w in vector:
+        for v, w in sorted(vector, key=lambda x: (len(x[1]), x[1])):  # short words are common: let longer ones decide
             rest += v * v
             if rest >= threshold ** 2 - 1e-9:
                 decisive.add(w)

@@ -104,14 +104,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = simhash.with_next_text(_read(spark, data_dir, "documents")).withColumn(
         "edited", simhash.edited(F.col("text"), F.col("next_text")))
-    facts = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
-                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")).dropDuplicates(["doc_id"])
-    texts = pairs.select("doc_id", F.posexplode(F.array("text", "edited")).alias("kind", "text"))
-    path = fresh_dir(spark, "fingerprints")
-    simhash.fingerprints(texts, ["doc_id", "kind"]).write.parquet(path)
+    path = fresh_dir(spark, "texts")
+    # The facts travel with the terms' sums, so that texts are shuffled once.
+    facts = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    texts = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
+                         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                         F.posexplode(F.array("text", "edited")).alias("kind", "text"))
+    simhash.fingerprints(texts, [*facts, "kind"]).write.parquet(path)
     prints = spark.read.parquet(path)
-    own = prints.where("kind = 0").select("doc_id", "fingerprint")
-    changed = prints.where("kind = 1").select("doc_id", F.col("fingerprint").alias("edited"))
+    facts = prints.where("kind = 0").select(*facts).dropDuplicates(["doc_id"])
+    own = prints.where("kind = 0").select("doc_id", "fingerprint").dropDuplicates(["doc_id"])
+    changed = prints.where("kind = 1").select("doc_id", F.col("fingerprint").alias("edited")).dropDuplicates(["doc_id"])
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
     copies = own.groupBy("fingerprint").count()
     similar = (simhash.within_radius(own.where("doc_id % 50 = 0"), own)

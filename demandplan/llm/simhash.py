@@ -18,13 +18,13 @@ RADIUS = 3
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``fingerprint`` (long) for every row of ``texts`` with at least one word in ``text``."""
-    words = F.split(F.translate(F.lower("text"), "\t\n\x0b\x0c\r", "     "), " ")
+    """``keys`` and ``fingerprint`` (long) for every row of ``texts``; 0 without a word in ``text``."""
+    words = F.split(F.translate(F.lower(F.coalesce("text", F.lit(""))), "\t\n\x0b\x0c\r", "     "), " ")
     terms = (texts.select(*keys, words.alias("w"))
              .select(*keys, F.explode(F.arrays_zip(F.col("w").alias("a"), F.expr("slice(w, 2, size(w))").alias("b"))).alias("t"))
-             .where("t.a <> ''")
              .select(*keys, F.xxhash64("t.a", F.coalesce("t.b", F.lit(""))).alias("h"),
-                     F.least(F.length("t.a") + F.coalesce(F.length("t.b"), F.lit(0)), F.lit(16)).cast("long").alias("weight")))
+                     F.when(F.col("t.a") == "", 0).otherwise(F.least(
+                         F.length("t.a") + F.coalesce(F.length("t.b"), F.lit(0)), F.lit(16))).cast("long").alias("weight")))
     votes = [F.sum(F.expr(f"((h >> {k}) & 1L) * weight + (((h >> {k + 32}) & 1L) * weight << 32)")).alias(f"v{k}") for k in range(32)]
     bits = [F.expr(f"if(2 * (v{k} & 4294967295L) > total, 1L << {k}, 0L) | if(2 * (v{k} >> 32) > total, 1L << {k + 32}, 0L)")
             for k in range(32)]
@@ -61,21 +61,25 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
             .select("fingerprint", "other").distinct())
 
 
-def with_next_text(documents: DataFrame, width: int = 1024) -> DataFrame:
+def with_next_text(documents: DataFrame, ranges: int = 20_000) -> DataFrame:
     """(doc_id, text, next_id, next_text): the next document by id, the first after the last.
 
-    Ids are cut into ranges of ``width``, so no task orders the whole table; only
-    the first document of every range is looked up from outside.
+    Ids are cut into at most ``ranges`` even ranges, so no task orders the whole
+    table; only the first document of every range is looked up from outside. The
+    list of those ids is broadcast, being no longer than ``ranges``.
     """
+    ends = documents.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    low, high = int(ends.low or 0), int(ends.high or 0)
+    width = max(1024, (high - low) // (ranges - 1) + 1)
     rows = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-        F.floor(F.col("doc_id") / width).alias("range"))
+        F.floor((F.col("doc_id") - low) / width).alias("range"))
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("first"))
     order = Window.orderBy("range")  # one row per range of ids
     after = firsts.select("range", F.lead("first").over(order).alias("after"), F.min("first").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("least")).select(
         "range", F.coalesce("after", "least").alias("after"))
-    openings = (rows.join(firsts, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+    openings = (rows.join(F.broadcast(firsts.select("first")), F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
                 .select(F.col("doc_id").alias("after"), F.col("text").alias("opening")))
     opening = after.join(openings, "after").select("range", "after", "opening")
     within = Window.partitionBy("range").orderBy("doc_id", "text")
