@@ -32,12 +32,14 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("proprietary", "All rights reserved"),
 ]
+# Words of every text, which say nothing about a licence.
+FUNCTION_WORDS = ("a", "an", "and", "any", "are", "in", "is", "of", "or", "the", "this", "to", "with", "without")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
 def template_vectors(templates: list[tuple[str, str]], threshold: float):
     """(template, license, word, weight) rows of unit length, each word's idf, and the decisive words."""
-    texts = [(k, name, Counter(re.findall(r"[a-z0-9]+", text.lower()))) for k, (name, text) in enumerate(templates)]
+    texts = [(k, name, Counter(w for w in re.findall(r"[a-z0-9]+", text.lower()) if w not in FUNCTION_WORDS)) for k, (name, text) in enumerate(templates)]
     often = Counter(w for _, _, words in texts for w in words)
     idf = {w: math.log(1 + len(texts) / n) for w, n in often.items()}
     rows, decisive = [], set()
@@ -64,7 +66,7 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = Non
     lines = (files.where("path is not null").select("path", F.lower("text").alias("text")).where(F.col("text").rlike(any_decisive))
              .select("path", F.explode(F.split("text", r"\n")).alias("line")).where(F.col("line").rlike(any_decisive)))
     words = (lines.select("path", F.xxhash64("line").alias("line"), F.explode(F.regexp_extract_all("line", F.lit("[a-z0-9]+"), F.lit(0))).alias("word"))
-             .groupBy("path", "line", "word").count().join(weights, "word", "left")
+             .where(~F.col("word").isin(*FUNCTION_WORDS)).groupBy("path", "line", "word").count().join(weights, "word", "left")
              .withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(unknown))))
     size = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
     dot = words.join(vectors, "word").groupBy("path", "line", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))

@@ -167,13 +167,14 @@ def private_spans(documents: DataFrame) -> DataFrame:
 def masked(documents: DataFrame) -> DataFrame:
     """``documents`` with each private value in ``text`` replaced by its kind in brackets; all rows are kept."""
     spans = private_spans(documents).select(
-        F.col("doc_id").alias("of_id"), F.concat("base", "added").alias("spans")).where("size(spans) > 0").dropDuplicates(["of_id"])
-    joined = documents.join(spans, F.col("doc_id") == F.col("of_id"), "left")
-    ordered = F.array_sort("spans", lambda a, b: F.when(a.start != b.start, (a.start - b.start).cast("int")).otherwise((b.end - a.end).cast("int")))
+        F.col("doc_id").alias("_masked_id"), F.concat("base", "added").alias("_masked_spans")).where(
+        "size(_masked_spans) > 0").dropDuplicates(["_masked_id"])
+    joined = documents.join(spans, F.col("doc_id") == F.col("_masked_id"), "left")
+    ordered = F.array_sort("_masked_spans", lambda a, b: F.when(a.start != b.start, (a.start - b.start).cast("int")).otherwise((b.end - a.end).cast("int")))
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
     replaced = F.aggregate(ordered, start, lambda acc, s: F.when(s.start >= acc.at, F.struct(
         F.concat(acc.done, F.substring(F.col("text"), (acc.at + 1).cast("int"), (s.start - acc.at).cast("int")),
                  F.lit("["), F.upper(s.kind), F.lit("]")).alias("done"), s.end.alias("at"))).otherwise(acc))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("_masked_spans").isNull(), F.col("text")).otherwise(
         F.concat(replaced.done, F.substring(F.col("text"), (replaced.at + 1).cast("int"), F.length("text"))))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in documents.columns])
