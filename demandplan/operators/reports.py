@@ -26,13 +26,14 @@ def rollup_by_horizon(df: DataFrame, horizon: int, keys: Sequence[str] = ("produ
     """Sum into the horizon's period and round up after summing.
 
     A week belongs wholly to the period of its own date. Sums are taken as
-    decimals so that the ceiling does not depend on the order of addition.
+    decimals so that the ceiling does not depend on the order of addition, and
+    rounded to 6 places so that three thirds of 20 make 20.
     """
     unit = horizon_unit(horizon)
     period = F.trunc("week", unit) if unit else F.col("week")
-    summed = F.sum(F.col(value).cast("decimal(38,10)"))
+    summed = F.sum(F.col(value).cast("decimal(38,18)"))
     return (df.groupBy(*keys, period.alias("period_start"))
-            .agg(F.ceil(summed).cast("double").alias("value")))
+            .agg(F.ceil(F.round(summed, 6)).cast("double").alias("value")))
 
 
 def impact_summary(original: DataFrame, adjusted: DataFrame, keys: Sequence[str] = ("product",),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandplan.functions.text import compact_number, ordered_lines, pipe_row, strip, whole_text
+from demandplan.session import compute_partitions
 
 # Header of the unit-total column some replies add to the forecast table.
 TOTAL_COLUMN = "Units(DF)"
@@ -178,12 +179,13 @@ def override_notes(edits: DataFrame, keys: Sequence[str] = ("product",)) -> Data
 # ------------------------------------------------------------ completion
 
 def complete_prompts(prompts: DataFrame, client: Callable[[str, str], str],
-                     cache: DataFrame | None = None) -> DataFrame:
+                     cache: DataFrame | None = None, parallel_calls: int | None = None) -> DataFrame:
     """Batch inference: one reply per distinct model and prompt.
 
     Prompts already answered in `cache` (columns model, prompt, response)
     are not sent again. The rest are sent once each through `client(model,
-    prompt) -> reply`, called inside tasks; a failure is kept in ``error``
+    prompt) -> reply`, called inside
+    `parallel_calls` tasks (by default several per core); a failure is kept in ``error``
     instead of failing the job. The result holds every distinct request with
     its reply and ``source`` (``cache`` or ``model``). Because calls have side
     effects, callers should write the result once and read it back rather
@@ -216,7 +218,9 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], str],
             yield pd.DataFrame({"model": pdf["model"], "prompt": pdf["prompt"], "response": responses,
                                 "error": errors, "source": "model"})
 
-    sent = todo.mapInPandas(call, schema)
+    # A fixed number of partitions: adaptive execution would merge a shuffle by key into one task.
+    parts = parallel_calls or compute_partitions(prompts.sparkSession)
+    sent = todo.repartition(parts).mapInPandas(call, schema)
     return sent if hits is None else hits.unionByName(sent)
 
 
@@ -237,9 +241,10 @@ def _cells(l: Column) -> Column:
 
 
 def _whole(cell: Column) -> Column:
-    """A cell read as a decimal number rounded half-even, else 0."""
+    """A cell read as a decimal number rounded half-even, else 0 (also when it is too large for a whole number)."""
     ok = cell.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
-    return F.when(ok, F.bround(cell.try_cast("decimal(38,6)"), 0).cast("long")).otherwise(F.lit(0).cast("long"))
+    value = F.bround(cell.try_cast("decimal(38,18)"), 0).try_cast("long")
+    return F.when(ok, F.coalesce(value, F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long"))
 
 
 def locate_tables(replies: DataFrame, text: str = "response") -> DataFrame:
@@ -266,7 +271,7 @@ def extract_table_forecasts(replies: DataFrame, key: str = "reply_id", text: str
     Separator lines (only pipes, dashes, colons and spaces) are skipped. The
     first table line is the header; a column headed ``Units(DF)`` is
     dropped. The first line after the header is the row; its first cell is
-    the label. One row per remaining header cell: step, week_label, label
+    the label. Cells that a short row lacks count as 0. One row per remaining header cell: step, week_label, label
     and value (decimal rounded half-even, 0 when not a number). Replies
     without a table give no rows.
     """
@@ -274,14 +279,14 @@ def extract_table_forecasts(replies: DataFrame, key: str = "reply_id", text: str
     run = F.slice("_lines", F.col("_t0"), F.col("_t1") - F.col("_t0") + 1)
     body = F.filter(run, lambda l: ~strip(l).rlike(r"^[|\-: ]+$"))
     t = t.withColumn("_body", body)
-    head = _cells(F.element_at("_body", 1))
-    row = F.when(F.size("_body") >= 2, _cells(F.element_at("_body", 2))).otherwise(F.array().cast("array<string>"))
+    head = _cells(F.get("_body", F.lit(0)))
+    row = F.when(F.size("_body") >= 2, _cells(F.get("_body", F.lit(1)))).otherwise(F.array().cast("array<string>"))
     t = t.withColumn("_h", head).withColumn("_r", row)
     pairs = F.zip_with(F.col("_h"), F.sequence(F.lit(1), F.size("_h")),
-                       lambda h, i: F.struct(h.alias("h"), F.element_at(F.col("_r"), i).alias("c"),
+                       lambda h, i: F.struct(h.alias("h"), F.get(F.col("_r"), i - 1).alias("c"),
                                              i.alias("i")))
     kept = F.filter(pairs, lambda p: (p["i"] > 1) & (p["h"] != TOTAL_COLUMN))
-    t = t.select(key, F.element_at("_r", 1).alias("label"), F.posexplode(kept).alias("_p", "_c"))
+    t = t.select(key, F.get("_r", F.lit(0)).alias("label"), F.posexplode(kept).alias("_p", "_c"))
     return t.select(key, (F.col("_p") + 1).cast("int").alias("step"),
                     F.col("_c.h").alias("week_label"), "label",
                     _whole(F.coalesce(F.col("_c.c"), F.lit(""))).alias("value"))
@@ -292,13 +297,14 @@ def extract_number_forecasts(replies: DataFrame, horizon: int = 12, key: str = "
     """For replies without a table: the first `horizon` unsigned numbers.
 
     A number is a run of ASCII digits, optionally with a point and more
-    digits; signs are ignored. Values round half-even; fewer than `horizon`
+    digits; signs are ignored and numbers too large for a long become the largest one. Values round half-even; fewer than `horizon`
     are padded by repeating the last. A reply without digits gives one row
     with ``kind = none`` and NULL step and value.
     """
     t = locate_tables(replies.select(key, text), text).filter(F.col("_t0").isNull())
     nums = F.slice(F.regexp_extract_all(F.col(text), F.lit(r"[0-9]+(?:\.[0-9]+)?"), 0), 1, horizon)
-    vals = F.transform(nums, lambda s: F.bround(s.try_cast("decimal(38,6)"), 0).cast("long"))
+    vals = F.transform(nums, lambda s: F.coalesce(
+        F.bround(s.try_cast("decimal(38,18)"), 0).try_cast("long"), F.lit(2**63 - 1)))
     t = t.withColumn("_v", vals)
     padded = F.concat("_v", F.array_repeat(F.element_at("_v", -1), F.lit(horizon) - F.size("_v")))
     has = F.size("_v") > 0
@@ -334,15 +340,19 @@ def reply_reports(replies: DataFrame, clamped: DataFrame, key: str = "reply_id",
     cl = clamped.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("step", "week_label", "clamped", "label"))).alias("_vals"))
     j = t.join(cl, [key], "left")
-    labels = F.transform("_vals", lambda v: v["week_label"])
-    values = F.transform("_vals", lambda v: v["clamped"].cast("string"))
-    label = F.element_at("_vals", 1)["label"]
-    n = F.coalesce(F.size("_vals"), F.lit(0))
+    # A table without week columns has no values, but still a label row.
+    none = F.array().cast("array<string>")
+    labels = F.coalesce(F.transform("_vals", lambda v: v["week_label"]), none)
+    values = F.coalesce(F.transform("_vals", lambda v: v["clamped"].cast("string")), none)
+    run = F.slice("_lines", F.coalesce("_t0", F.lit(1)), F.coalesce(F.col("_t1") - F.col("_t0") + 1, F.lit(0)))
+    body = F.filter(run, lambda l: ~strip(l).rlike(r"^[|\-: ]+$"))
+    label = F.get(_cells(F.get(body, F.lit(1))), F.lit(0))
+    n = F.size(labels)
     header = pipe_row(F.concat(F.array(F.lit(KEY_HEADER)), labels))
     rule = F.concat(F.lit("|"), F.repeat(F.lit(RULE_CELL), n + 1))
     row = pipe_row(F.concat(F.array(F.coalesce(label, F.lit(""))), values))
     has = F.col("_t0").isNotNull()
-    table = F.when(has & F.col("_vals").isNotNull(), F.concat_ws("\n", header, rule, row)).otherwise(F.lit(""))
+    table = F.when(has, F.concat_ws("\n", header, rule, row)).otherwise(F.lit(""))
     after = F.array_join(F.slice("_lines", F.coalesce(F.col("_t1"), F.lit(0)) + 1, F.size("_lines")), "\n")
     after = F.when(F.col("_t1") < F.size("_lines"), after).otherwise(F.lit(""))
     rest = F.when(F.size("_lines") > 1, F.array_join(F.slice("_lines", 2, F.size("_lines")), "\n")).otherwise(F.lit(""))

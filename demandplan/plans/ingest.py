@@ -36,7 +36,7 @@ def week_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(heads, ["upload_id"], "inner")
             .withColumn("fields", uploads.csv_fields(F.col("_text"))))
     pos = F.array_position("names", F.lit("WEEK")).cast("int")
-    week = strip(F.coalesce(F.element_at("fields", pos), F.lit("")))
+    week = strip(F.coalesce(F.get("fields", pos - 1), F.lit("")))
     empty = week == ""
     bad = ~empty & parse_date(week).isNull()
     g = data.groupBy("upload_id").agg(
@@ -80,18 +80,20 @@ def reply_cache_merge(spark: SparkSession, data_dir: str, table_dir: str | None
     return out.select("model", "prompt", "reply_id", "product", "response", "created_at", "n_replies")
 
 
-def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                        batch_bytes: str = "32g") -> DataFrame:
     """Weekly units and sales from the sales lines read as a stream.
 
     Runs the stream over everything available and stops; run again with the
-    same `state_dir` to pick up new files where it left off.
+    same `state_dir` to pick up new files where it left off. A backlog is taken
+    in micro-batches of about `batch_bytes`.
     """
     state = state_dir or fresh_dir(spark, "weekly_sales_stream")
     schema = tables.read_table(spark, data_dir, tables.SALES).schema
     # The file source watches a folder; a glob naming the table's files lets
     # it follow the table whether it is one file or a folder of files.
     base = data_dir.rstrip("/")
-    stream = (spark.readStream.schema(schema).option("basePath", base)
+    stream = (spark.readStream.schema(schema).option("basePath", base).option("maxBytesPerTrigger", batch_bytes)
               .parquet(f"{base}/{tables.SALES}.parquet*"))
     q = weekly_sales.start_weekly_sales(stream, f"{state}/out", f"{state}/checkpoint")
     q.awaitTermination()

@@ -247,7 +247,7 @@ FROM n
 HORIZON_ROLLUP_SQL = f"""
 WITH {_BASE_SQL}
 SELECT product, CAST(date_trunc('month', week) AS DATE) AS period_start,
-       CAST(ceil(SUM(CAST(GREATEST(0, forecast + safety_pct_adj) AS DECIMAL(38, 10)))) AS DOUBLE) AS value
+       CAST(ceil(round(SUM(CAST(GREATEST(0, forecast + safety_pct_adj) AS DECIMAL(38, 18))), 6)) AS DOUBLE) AS value
 FROM adj GROUP BY 1, 2
 """
 

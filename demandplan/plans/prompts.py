@@ -168,8 +168,11 @@ def llm_forecast_batch(dense: DataFrame, client: Callable[[str, str], str], mode
     replies = dense.sparkSession.read.parquet(f"{out_dir}/replies")
     ok = replies.filter(F.col("response").isNotNull())
     vals = parsed_values(ok).join(ok.select("reply_id", "product", "model", "future_weeks"), ["reply_id"], "inner")
-    vals = vals.filter(F.col("step") <= F.size("future_weeks")).withColumn(
-        "week", F.element_at("future_weeks", F.col("step")))
+    # Table values go to the week that heads their column, whatever its place; plain numbers go by place.
+    headed = F.transform("future_weeks", lambda d: F.date_format(d, "dd-MM-yyyy"))
+    place = F.when(F.col("week_label").isNull(), F.col("step")).otherwise(F.array_position(headed, F.col("week_label")))
+    vals = (vals.withColumn("step", place.cast("int")).withColumn("week", F.get("future_weeks", F.col("step") - 1))
+            .filter(F.col("week").isNotNull()).dropDuplicates(["reply_id", "step"]))
     clamped = text.clip_to_history(vals, history_bounds(dense))
     out = clamped.select("product", "model", "step", "week", "value", "clamped")
     # The pivot labels are the planning weeks: one bounded scalar is read.

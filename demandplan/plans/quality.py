@@ -47,12 +47,13 @@ def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct store-product series per category and ISO week-year."""
     raw = tables.read_table(spark, data_dir, tables.SALES).select(
         "line_id", "week", "category", "store", "product")
-    lines = raw.filter(F.col("week").isNotNull()).fillna("Unknown", subset=["category"])
+    # Copies go first, so that lines are counted beside one sketch per category and year.
+    lines = raw.filter(F.col("week").isNotNull()).distinct().fillna("Unknown", subset=["category"])
     year = F.extract(F.lit("YEAROFWEEK"), F.col("week")).cast("int")
     pair = F.concat_ws("\u0001", "store", "product")
     return (lines.groupBy("category", year.alias("year"))
             .agg(F.approx_count_distinct(pair, 0.01).alias("n_series"),
-                 F.count_distinct("line_id").alias("n_lines")))
+                 F.count(F.lit(1)).alias("n_lines")))
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from demandplan.functions.dates import monday, parse_date
 from demandplan.functions.text import strip
 
 REQUIRED = ("WEEK", "UNITS", "SALES")
-# A comma outside double quotes: an even number of quotes follows it.
-_FIELD_SEP = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+_LARGEST = 1.7976931348623157e308
+# Stands for a separating comma while a line is split: a code point that no text uses.
+_SEPARATOR = "\uffff"
 
 
 def unquote(field: Column) -> Column:
@@ -31,13 +32,18 @@ def unquote(field: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line (trailing carriage return ignored)."""
     text = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(text, _FIELD_SEP, -1), unquote)
+    # Cut at quotes: a comma separates fields where an even number of quotes follows.
+    parts = F.split(text, '"', -1)
+    marked = F.transform(parts, lambda p, i: F.when(
+        (F.size(parts) - 1 - i) % 2 == 0, F.translate(p, ",", _SEPARATOR)).otherwise(p))
+    return F.transform(F.split(F.array_join(marked, '"'), _SEPARATOR, -1), unquote)
 
 
 def finite_number(text: Column) -> Column:
-    """A plain decimal number, else NULL (``nan``, words and blanks give NULL)."""
+    """A finite decimal number, also with an exponent, else NULL (``nan``, words, blanks and overflows give NULL)."""
     t = strip(text)
-    return F.when(t.rlike(_NUMBER), t.cast("double"))
+    value = F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    return F.when(F.abs(value) <= _LARGEST, value)
 
 
 def headers(lines: DataFrame, required=REQUIRED) -> DataFrame:
@@ -51,7 +57,7 @@ def headers(lines: DataFrame, required=REQUIRED) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.array_position("names", F.lit(name))
-    return F.when(pos > 0, F.element_at("fields", pos.cast("int")))
+    return F.when(pos > 0, F.get("fields", pos.cast("int") - 1))
 
 
 def parse_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:

@@ -55,26 +55,19 @@ def merge_replies(cache: VersionedTable, seen: VersionedTable, replies: DataFram
     """Upsert stored replies into the cache keyed by model and prompt.
 
     The newest reply (ties to the higher id) wins. ``n_replies`` counts the
-    distinct reply ids stored under the key; the ids already merged are kept
-    in `seen`, so a batch merged twice is not counted twice.
+    distinct reply ids stored under the key. It is taken from `seen`, which is
+    committed first, so a batch merged again, also after a stop between the two
+    commits, is not counted twice.
     """
     cols = ["reply_id", "product", "response", "created_at"]
-    prev_seen = seen.current()
-    fresh = replies.select("model", "prompt", *cols).dropDuplicates(["reply_id"])
-    if prev_seen is not None:
-        fresh = fresh.join(prev_seen.select("reply_id"), ["reply_id"], "left_anti")
-    new = fresh.groupBy("model", "prompt").agg(
-        F.max_by(F.struct(*cols), F.struct("created_at", "reply_id")).alias("_r"),
-        F.count(F.lit(1)).alias("n_replies"))
-    new = new.select("model", "prompt", *[F.col(f"_r.{c}").alias(c) for c in cols], "n_replies")
+    given = replies.select("model", "prompt", *cols).dropDuplicates(["reply_id"])
+    ids = given.select("model", "prompt", "reply_id")
+    before = seen.current()
+    known = seen.commit(ids if before is None else before.unionByName(ids).distinct())
     cur = cache.current()
-    both = new if cur is None else cur.unionByName(new)
-    merged = both.groupBy("model", "prompt").agg(
-        F.max_by(F.struct(*cols), F.struct("created_at", "reply_id")).alias("_r"),
-        F.sum("n_replies").alias("n_replies"))
-    merged = merged.select("model", "prompt", *[F.col(f"_r.{c}").alias(c) for c in cols],
-                           F.col("n_replies").cast("long").alias("n_replies"))
-    ids = fresh.select("reply_id")
-    out = cache.commit(merged)
-    seen.commit(ids if prev_seen is None else prev_seen.select("reply_id").unionByName(ids))
+    both = given if cur is None else cur.select("model", "prompt", *cols).unionByName(given)
+    best = both.groupBy("model", "prompt").agg(F.max_by(F.struct(*cols), F.struct("created_at", "reply_id")).alias("_r"))
+    counts = known.groupBy("model", "prompt").agg(F.count(F.lit(1)).alias("n_replies"))
+    out = cache.commit(best.join(counts, ["model", "prompt"]).select(
+        "model", "prompt", *[F.col(f"_r.{c}").alias(c) for c in cols], "n_replies"))
     return out

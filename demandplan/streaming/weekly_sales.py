@@ -1,16 +1,13 @@
 """Weekly units and sales maintained from a stream of sales lines.
 
-Lines are read with Structured Streaming in arrival order. A line counts
-once per id: copies carry the same arrival time, so a de-duplication state
-bounded by an arrival-time watermark removes them. The watermark trails the
-newest arrival by `dedupe_delay` (7 days by default): lines may arrive that
-much out of order and still count, and the state holds that many days of
-line ids. A line is late, and
-ignored, when it arrives more than 28 days after its week ended; that rule
-depends only on the line itself, so it is a plain filter. Each micro-batch
-adds its weekly partial sums to a folder named by the batch id: replaying a
-batch after a restart overwrites the same folder, so nothing is lost or
-counted twice. Readers sum the partials.
+Lines are read with Structured Streaming in any order of arrival. A line
+counts once per id. It is late, and ignored, when it arrives more than 28 days
+after its week ended; that rule depends only on the line itself, so it is a
+plain filter. Each micro-batch drops repeats within itself and lines that an
+earlier batch counted; counted lines are kept by week, so that only the weeks
+of the batch are looked up. A batch writes its lines and weekly partial sums to
+folders named by its id: replaying it after a restart overwrites the same
+folders, so nothing is lost or counted twice. Readers sum the partials.
 """
 
 from __future__ import annotations
@@ -24,22 +21,28 @@ from demandplan.streaming.state import VersionedTable, list_dirs
 from demandplan.operators.diagnostics import LATE_AFTER_DAYS, is_late
 
 
-def counted_lines(lines: DataFrame, dedupe_delay: str = "7 days",
-                  late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Stream of lines that count: week snapped, copies and late lines removed."""
+def on_time_lines(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Lines that count: week snapped to its Monday, late lines and those without a week removed."""
     snapped = lines.filter(F.col("week").isNotNull()).withColumn("week", monday("week"))
-    on_time = snapped.filter(~is_late("week", "loaded_at", late_after_days))
-    return on_time.withWatermark("loaded_at", dedupe_delay).dropDuplicatesWithinWatermark(["line_id"])
+    return snapped.filter(~is_late("week", "loaded_at", late_after_days))
 
 
-def start_weekly_sales(lines: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True, dedupe_delay: str = "7 days") -> StreamingQuery:
-    """Start the stream; partial weekly sums go to `out_dir`/partials."""
-    counted = counted_lines(lines.select("line_id", "week", "product", "units", "sales", "loaded_at"),
-                            dedupe_delay)
+def start_weekly_sales(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream; counted lines go to `out_dir`/lines and partial weekly sums to `out_dir`/partials."""
+    counted = on_time_lines(lines.select("line_id", "week", "product", "units", "sales", "loaded_at")).drop("loaded_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("product", "week").agg(
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["line_id"])
+        earlier = [n for n in list_dirs(spark, f"{out_dir}/lines") if n.startswith("batch=") and int(n[6:]) < batch_id]
+        if earlier:
+            weeks = [r.week for r in batch.select("week").distinct().collect()]  # bounded by the calendar
+            known = (spark.read.parquet(f"{out_dir}/lines").where(F.col("batch") < batch_id)
+                     .where(F.col("monday").isin(weeks)).select("line_id"))
+            new = new.join(known, ["line_id"], "left_anti")
+        path = f"{out_dir}/lines/batch={batch_id}"
+        new.withColumn("monday", F.col("week")).hint("rebalance", "week").write.mode("overwrite").partitionBy("monday").parquet(path)
+        part = spark.read.schema(new.schema).parquet(path).groupBy("product", "week").agg(
             F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"),
             F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
             F.count(F.lit(1)).alias("n_lines"))
