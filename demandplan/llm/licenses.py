@@ -16,6 +16,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandplan.session import fresh_dir
+
 # Customary wording of licence notices and headings, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -83,7 +85,9 @@ def license_scan(files: DataFrame, templates: list[tuple[str, str]] | None = Non
     have no licence of their own; rows without a path are left out and repeated
     paths count once, with the best score.
     """
-    own = own_licenses(files, templates, threshold)
+    path = fresh_dir(files.sparkSession, "licenses")
+    own_licenses(files, templates, threshold).write.parquet(path)  # read three times below
+    own = files.sparkSession.read.parquet(path)
     name, folder = F.regexp_extract("path", r"[^/]*$", 0), F.regexp_replace("path", r"/?[^/]*$", "")
     given = (own.where(name.rlike(LICENSE_FILE)).withColumn("folder", folder)
              .groupBy("folder").agg(F.max(F.struct("score", "license", "path")).alias("from")))
