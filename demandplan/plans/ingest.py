@@ -81,7 +81,7 @@ def reply_cache_merge(spark: SparkSession, data_dir: str, table_dir: str | None
 
 
 def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                        batch_bytes: str = "32g") -> DataFrame:
+                        batch_bytes: int = 32 << 30) -> DataFrame:
     """Weekly units and sales from the sales lines read as a stream.
 
     Runs the stream over everything available and stops; run again with the
