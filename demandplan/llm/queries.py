@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandplan.llm import (
@@ -20,7 +20,10 @@ from demandplan.llm import (
 )
 from demandplan.session import fresh_dir
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
+def held_out() -> Column:
+    """Whether a document belongs to the third that no model learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,13 +45,13 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
     labels = _read(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    rows = _read(spark, data_dir, "documents").where(~HELD_OUT).select("doc_id", "text").join(labels, "doc_id")
+    rows = _read(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
     return toxicity.fit(toxicity.training_rows(rows))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
-    rows = _read(spark, data_dir, "documents").select("doc_id", HELD_OUT.alias("held_out"), "text")
+    rows = _read(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), "text")
     scored = toxicity.toxicity_scores(rows, fitted_toxicity(spark, data_dir))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
 
@@ -56,8 +59,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the ones that are not held out."""
     documents = _read(spark, data_dir, "documents")
-    profiles = language.language_profiles(documents.where(~HELD_OUT).select("lang", "text"))
-    return language.identify_language(documents.select("doc_id", HELD_OUT.alias("held_out"), "text"), profiles)
+    profiles = language.language_profiles(documents.where(~held_out()).select("lang", "text"))
+    return language.identify_language(documents.select("doc_id", held_out().alias("held_out"), "text"), profiles)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
