@@ -3,7 +3,9 @@
 Used by the grouped pandas step that forecasts each series on its own rows
 (a few hundred weekly rows at most), where MLlib's one-model-per-call
 estimators do not fit. Trees are grown on bootstrap samples with all
-features considered at every split and squared error as the criterion.
+features considered at every split and squared error as the criterion. A row
+drawn several times is kept once with a weight, so the least number of rows
+to split a node counts distinct rows.
 
 All trees of a forest grow together, one depth level at a time: every node
 of every tree at that level finds its best split in the same few array
@@ -34,12 +36,14 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 375, max_depth: int
     """
     n, f = X.shape
     rng = np.random.default_rng(seed)
-    rows = np.concatenate([rng.integers(0, n, n) for _ in range(n_trees)])
+    drawn = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
+    node_of, rows = np.nonzero(drawn)
+    weight = drawn[node_of, rows].astype(float)
     ys_all = y[rows]
+    weighted = weight * ys_all
     ranks = _dense_ranks(X)[rows]
     xs_all = X[rows]
-    node_of = np.repeat(np.arange(n_trees), n)
-    sums = np.bincount(node_of, weights=ys_all, minlength=n_trees)
+    sums = np.bincount(node_of, weights=weighted, minlength=n_trees)
     feat = np.full(n_trees, -1, dtype=np.int64)
     thr = np.zeros(n_trees)
     left = np.full(n_trees, -1, dtype=np.int64)
@@ -80,13 +84,16 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 375, max_depth: int
             order[:, jj] = col[np.argsort(node_key[col], kind="stable")]
         node_s = compact[order[:, 0]]
         xs = xs_all[order, cols]
-        csum = np.cumsum(ys_all[order], axis=0)
+        csum = np.cumsum(weighted[order], axis=0)
+        cweight = np.cumsum(weight[order], axis=0)
         start = np.searchsorted(node_s, np.arange(k), side="left")
         end = np.searchsorted(node_s, np.arange(k), side="right")
         base = np.where(start[:, None] > 0, csum[np.maximum(start - 1, 0)], 0.0)
+        base_weight = np.where(start[:, None] > 0, cweight[np.maximum(start - 1, 0)], 0.0)
         total = csum[end - 1] - base
-        n_left = (np.arange(m) - start[node_s] + 1).astype(float)[:, None]
-        n_right = (end - start)[node_s].astype(float)[:, None] - n_left
+        total_weight = cweight[end - 1] - base_weight
+        n_left = cweight - base_weight[node_s]
+        n_right = total_weight[node_s] - n_left
         left_sum = csum - base[node_s]
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = left_sum ** 2 / n_left + (total[node_s] - left_sum) ** 2 / n_right
@@ -98,7 +105,7 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 375, max_depth: int
         top = np.maximum.reduceat(gain, start * f)
         cand = np.nonzero(gain == top[flat_node])[0]
         best = cand[np.searchsorted(flat_node[cand], np.arange(k), side="left")]
-        parent = total[:, 0] ** 2 / (end - start)
+        parent = total[:, 0] ** 2 / total_weight[:, 0]
         splits = np.isfinite(gain[best]) & (gain[best] > parent + 1e-12)
         if not splits.any():
             break
@@ -119,8 +126,8 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 375, max_depth: int
         node_of[moving] = first_child[sl] + go_right
         n_new = 2 * split_nodes.size
         child_ids = np.arange(feat.size, feat.size + n_new)
-        cs = np.bincount(node_of[moving] - feat.size, weights=ys_all[moving], minlength=n_new)
-        cc = np.bincount(node_of[moving] - feat.size, minlength=n_new)
+        cs = np.bincount(node_of[moving] - feat.size, weights=weighted[moving], minlength=n_new)
+        cc = np.bincount(node_of[moving] - feat.size, weights=weight[moving], minlength=n_new)
         feat = np.concatenate([feat, np.full(n_new, -1, dtype=np.int64)])
         thr = np.concatenate([thr, np.zeros(n_new)])
         left = np.concatenate([left, np.full(n_new, -1, dtype=np.int64)])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandplan.functions.dates import (add_weeks, calendar_columns,
@@ -55,7 +55,7 @@ def future_calendar(weekly: DataFrame, keys: Sequence[str] = ("product",),
 
 def future_features(weekly: DataFrame, keys: Sequence[str] = ("product",),
                     horizon: int = 12, carry: Sequence[str] = FORECAST_COLUMNS,
-                    anchor: str = "sunday") -> DataFrame:
+                    anchor: str | Column = "sunday") -> DataFrame:
     """Feature rows for future weeks.
 
     The series' last weekly row is copied to each future week; only the
@@ -63,13 +63,16 @@ def future_features(weekly: DataFrame, keys: Sequence[str] = ("product",),
     one aggregation per series. ``anchor="sunday"`` puts the weeks on the
     Sundays after the series' own last week (where model forecasts fall);
     ``anchor="monday"`` on the Mondays after the table-wide last week (the
-    planning weeks shared by all series).
+    planning weeks shared by all series); a date column on the weeks after that
+    date, one step each.
     """
     carry = [c for c in carry if c in weekly.columns]
     last = weekly.groupBy(*keys).agg(
         F.max("week").alias("_last"),
         F.max_by(F.struct(*carry), "week").alias("_row"))
-    if anchor == "monday":
+    if isinstance(anchor, Column):
+        week = add_weeks(anchor, F.col("step"))
+    elif anchor == "monday":
         table_last = weekly.select(F.max("week")).scalar()
         week = add_weeks(table_last, F.col("step"))
     else:

@@ -113,31 +113,36 @@ def _pivot_edits(latest: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def apply_overrides(plan: DataFrame, overrides: DataFrame, keys: Sequence[str] = ("product",),
-                    demand: str = "base_demand", inventory: str = "inventory") -> DataFrame:
+                    demand: str = "base_demand", inventory: str = "inventory",
+                    within: Sequence[str] = ()) -> DataFrame:
     """Apply the winning edits to the plan.
 
     Unit edits replace demand; Inventory edits set that week's closing stock
     (``inventory_override``, which `reproject_inventory` restarts from). For
     each cell and type the keyed or blank edit with the higher ``seq`` wins.
     Edits that match no plan cell do nothing; no edits give the plan itself.
-    `overrides` is the normalized edit log.
+    `overrides` is the normalized edit log. A blank edit counts for every series
+    that week, or for those that agree with it on the `within` keys.
     """
     # One aggregation finds, per cell, the highest-seq edit of each type;
-    # rows whose keys are NULL are the blank (all-series) edits of that week.
+    # rows whose keys are NULL are the blank edits of that week.
     cells = _pivot_edits(overrides, [*keys, "week"])
     blank_cond = F.lit(True)
     for k in keys:
-        blank_cond = blank_cond & F.col(k).isNull()
+        if k not in within:
+            blank_cond = blank_cond & F.col(k).isNull()
     keyed = cells.filter(~blank_cond)
     blank = cells.filter(blank_cond).select(
-        "week", *[F.col(c).alias(f"b_{c}") for c in ("unit_v", "unit_s", "inv_v", "inv_s")])
+        *within, "week", *[F.col(c).alias(f"b_{c}") for c in ("unit_v", "unit_s", "inv_v", "inv_s")])
 
     def winner(tag: str) -> Column:
         ks, bs = F.col(f"{tag}_s"), F.col(f"b_{tag}_s")
         return (F.when(ks.isNotNull() & (bs.isNull() | (ks > bs)), F.col(f"{tag}_v"))
                 .when(bs.isNotNull(), F.col(f"b_{tag}_v")))
 
-    joined = (plan.join(keyed, [*keys, "week"], "left").join(blank, ["week"], "left"))
+    if not within:
+        blank = F.broadcast(blank)  # one row per week of the calendar
+    joined = plan.join(keyed, [*keys, "week"], "left").join(blank, [*within, "week"], "left")
     unit = winner("unit")
     inv = winner("inv")
     out = joined.withColumns({
@@ -248,8 +253,9 @@ def override_history(edits: DataFrame, plan: DataFrame, keys: Sequence[str] = ("
              .join(cells.select(*keys, "week"), [*keys, "week"], "left_semi"))
     blank_top = Window.partitionBy("week", "value_type").orderBy(F.col("seq").desc())
     blank = (e.filter(blank_cond).drop(*keys).withColumn("_r", F.row_number().over(blank_top))
-             .filter("_r <= 2").drop("_r")
-             .join(cells.select(*keys, "week"), ["week"], "inner"))
+             .filter("_r <= 2").drop("_r"))
+    # At most two edits per type and week of the calendar are broadcast.
+    blank = cells.select(*keys, "week").join(F.broadcast(blank), ["week"])
     both = keyed.unionByName(blank)
     ranked = (both.withColumn("_r", F.row_number().over(top2))
               .withColumn("_prev", F.lead("new_value").over(top2))

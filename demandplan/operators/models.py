@@ -99,11 +99,12 @@ def _linear_min_norm(X: np.ndarray, y: np.ndarray, X_new: np.ndarray) -> np.ndar
     """Minimum-norm least squares with intercept on standardized features.
 
     Features are standardized with the training mean and population sd (sd 0
-    uses 1), so constant and collinear columns are handled.
+    uses 1), so constant and collinear columns are handled. The mean of equal
+    values can differ from them in its last digit; such an sd counts as 0.
     """
     m = X.mean(axis=0)
     s = X.std(axis=0)
-    s[s == 0] = 1.0
+    s[s <= 1e-9 * np.maximum(1.0, np.abs(m))] = 1.0
     Z = np.column_stack([np.ones(len(X)), (X - m) / s])
     beta = np.linalg.lstsq(Z, y, rcond=None)[0]
     Zn = np.column_stack([np.ones(len(X_new)), (X_new - m) / s])
@@ -111,7 +112,7 @@ def _linear_min_norm(X: np.ndarray, y: np.ndarray, X_new: np.ndarray) -> np.ndar
 
 
 def forecast_by_series(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
-                       target: str, method: str = "linear", role: str = "role",
+                       target: str, method: str | Sequence[str] = "linear", role: str = "role",
                        n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
                        min_split: int = FOREST_MIN_SPLIT, seed: int = FOREST_SEED) -> DataFrame:
     """Fit and predict one model per series.
@@ -120,8 +121,13 @@ def forecast_by_series(rows: DataFrame, keys: Sequence[str], features: Sequence[
     rows to predict (any other role), with a ``week`` and a ``step`` column.
     Only the needed columns cross into Python. A series without training rows
     yields nothing. Output: keys, week, step, role, actual (target or NULL),
-    forecast (not floored).
+    forecast (not floored). Several methods are fitted on the same rows in one
+    pass and give one column each, such as ``linear_forecast``.
+
+    Forests see features rounded to 9 places: means over sales lines differ in
+    their last digits with the order of addition, which could tip a split.
     """
+    fits = {"forecast": method} if isinstance(method, str) else {f"{m}_forecast": m for m in method}
     feats = list(features)
     cols = [*keys, "week", "step", role, target, *feats]
     src = rows.select(*[F.col(c).cast("double") if c in feats or c == target else F.col(c)
@@ -132,7 +138,7 @@ def forecast_by_series(rows: DataFrame, keys: Sequence[str], features: Sequence[
                            T.StructField("step", T.IntegerType()),
                            T.StructField(role, T.StringType()),
                            T.StructField("actual", T.DoubleType()),
-                           T.StructField("forecast", T.DoubleType())])
+                           *[T.StructField(name, T.DoubleType()) for name in fits]])
 
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week", kind="stable")
@@ -142,17 +148,14 @@ def forecast_by_series(rows: DataFrame, keys: Sequence[str], features: Sequence[
         X = train[feats].to_numpy(dtype=float)
         y = train[target].to_numpy(dtype=float)
         X_all = pdf[feats].to_numpy(dtype=float)
-        if method == "forest":
-            pred = _forest(X, y, X_all)
-        else:
-            pred = _linear_min_norm(X, y, X_all)
         out = pdf[[*keys, "week", "step", role]].copy()
         out["actual"] = pdf[target].to_numpy(dtype=float)
-        out["forecast"] = pred
+        for name, kind in fits.items():
+            out[name] = _forest(X, y, X_all) if kind == "forest" else _linear_min_norm(X, y, X_all)
         return out
 
     def _forest(X, y, X_all):
-        return forest.fit_predict_forest(X, y, X_all, n_trees=n_trees, max_depth=max_depth,
+        return forest.fit_predict_forest(X.round(9), y, X_all.round(9), n_trees=n_trees, max_depth=max_depth,
                                          min_split=min_split, seed=seed)
 
     # Spread the series over the cluster's cores: the fitted rows are few

@@ -28,6 +28,18 @@ def dedupe_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
     return lines.distinct()
 
 
+def latest_deliveries(lines: DataFrame, keys: Sequence[str] = ("store", "product", "week")) -> DataFrame:
+    """One whole line per cell: the one loaded last, of equals the one with the higher id.
+
+    Corrections thus replace first deliveries. The result can take part in a
+    later call together with new lines, in any order and repeatedly, and gives
+    what one call on all lines gives.
+    """
+    others = [c for c in lines.columns if c not in keys]
+    newest = F.max_by(F.struct(*others), F.struct("loaded_at", "line_id")).alias("_line")
+    return lines.groupBy(*keys).agg(newest).select(*keys, "_line.*").select(*lines.columns)
+
+
 def snap_weeks(lines: DataFrame, week: str = "week", snap: bool = True) -> DataFrame:
     """Drop lines without a week and move each week back to its Monday."""
     out = lines.filter(F.col(week).isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,12 @@ def horizon_unit(horizon: int) -> str | None:
     return None
 
 
+def period_start(horizon: int) -> Column:
+    """First day of the period that a row's week is reported in."""
+    unit = horizon_unit(horizon)
+    return F.trunc("week", unit) if unit else F.col("week")
+
+
 def rollup_by_horizon(df: DataFrame, horizon: int, keys: Sequence[str] = ("product",),
                       value: str = "adjusted_forecast") -> DataFrame:
     """Sum into the horizon's period and round up after summing.
@@ -29,10 +35,8 @@ def rollup_by_horizon(df: DataFrame, horizon: int, keys: Sequence[str] = ("produ
     decimals so that the ceiling does not depend on the order of addition, and
     rounded to 6 places so that three thirds of 20 make 20.
     """
-    unit = horizon_unit(horizon)
-    period = F.trunc("week", unit) if unit else F.col("week")
     summed = F.sum(F.col(value).cast("decimal(38,18)"))
-    return (df.groupBy(*keys, period.alias("period_start"))
+    return (df.groupBy(*keys, period_start(horizon).alias("period_start"))
             .agg(F.ceil(F.round(summed, 6)).cast("double").alias("value")))
 
 
@@ -106,14 +110,16 @@ def value_envelope(values: DataFrame, keys: Sequence[str] = ("product",), value:
 
 def accuracy(scored: DataFrame, by: Sequence[str] = (), actual: str = "actual",
              forecast: str = "forecast") -> DataFrame:
-    """MAE, RMSE and MAPE (percent, over non-zero actuals; NULL if none)."""
+    """Row count and the error measures of one forecast column."""
+    return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *error_measures(actual, forecast))
+
+
+def error_measures(actual: str, forecast: str, prefix: str = "") -> list[Column]:
+    """Aggregates for MAE, RMSE and MAPE (percent, over non-zero actuals; NULL if none)."""
     e = F.col(forecast) - F.col(actual)
     ape = F.when(F.col(actual) != 0, F.abs(e) / F.abs(F.col(actual)))
-    return scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        (F.avg(ape) * 100).alias("mape"))
+    return [F.avg(F.abs(e)).alias(f"{prefix}mae"), F.sqrt(F.avg(e * e)).alias(f"{prefix}rmse"),
+            (F.avg(ape) * 100).alias(f"{prefix}mape")]
 
 
 def forecast_wide(forecast: DataFrame, labels: Sequence[str], keys: Sequence[str] = ("product",),

@@ -40,7 +40,7 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full weekly feature table per product."""
-    w = inputs.weekly(spark, data_dir).drop("sales")
+    w = inputs.weekly(spark, data_dir)
     out = features.forecast_features(w, ["product"], "units")
     return out.select("product", "week", "units", "inventory", "visits", "price", "base_price",
                       "display", "feature", "units_lag_1", "units_lag_2", "units_lag_4",
@@ -65,13 +65,13 @@ def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price over mean base price per product and week."""
-    w = inputs.weekly(spark, data_dir)
+    w = inputs.weekly(spark, data_dir, values=("price", "base_price"))
     return features.add_price_ratio(w).select("product", "week", "price", "base_price", "price_ratio")
 
 
-def model_rows(spark: SparkSession, data_dir: str, target: str = "units") -> DataFrame:
-    """Weekly rows with features, numbered; the common input of model jobs."""
-    w = inputs.weekly(spark, data_dir).drop("sales")
+def model_rows(spark: SparkSession, data_dir: str, values=inputs.VALUE_COLUMNS) -> DataFrame:
+    """Weekly rows with features; the common input of model jobs."""
+    w = inputs.weekly(spark, data_dir, values=values)
     return features.add_price_ratio(features.add_calendar(w))
 
 

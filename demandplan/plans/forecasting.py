@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandplan.operators import calendar, features, models, reports
 from demandplan.plans import inputs
 from demandplan.plans.features import FEATURE_COLUMNS, model_rows
+from demandplan.session import materialize
 
 # Features of the units model: everything but the target, the keys and the
 # week. Lags and rolling means are left out, as in the planning pages.
@@ -15,28 +19,47 @@ UNIT_FEATURES = list(FEATURE_COLUMNS)
 # Features of the inventory model: units replaces inventory.
 INVENTORY_FEATURES = ["units", "price", "base_price", "visits", "display", "feature",
                       "week_number", "month", "quarter", "price_ratio"]
+CALENDAR_FEATURES = ("week_number", "month", "quarter")
+# Forecast step 1 is the first planning week.
+BEFORE_PLANNING = inputs.PLANNING_START - dt.timedelta(days=7)
+# Past weeks from which forecasts are tried out: the starts of a year's quarters.
+BACKTEST_CUTOFFS = (dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1), dt.date(2024, 9, 30))
+
+
+def weekly_rows(spark: SparkSession, data_dir: str, values=inputs.VALUE_COLUMNS) -> DataFrame:
+    """Weekly rows with features, kept, so that a job scans the sales lines once."""
+    return materialize(model_rows(spark, data_dir, values))
 
 
 def split_table(spark: SparkSession, data_dir: str, keys=("product",)) -> DataFrame:
     """Complete rows of eligible series with features and the training flag."""
-    return features.split_rows(model_rows(spark, data_dir), list(keys))
+    return features.split_rows(weekly_rows(spark, data_dir), list(keys))
+
+
+def future_of_eligible(rows: DataFrame, split: DataFrame, horizon: int = inputs.HORIZON) -> DataFrame:
+    """Future feature rows of the products that have rows in `split`."""
+    return calendar.future_features(rows.join(split.select("product").distinct(), ["product"], "left_semi"),
+                                    horizon=horizon)
 
 
 def history_and_future(rows: DataFrame, keys=("product",), target: str = "units",
                        feats=UNIT_FEATURES, horizon: int = inputs.HORIZON,
-                       anchor: str = "sunday") -> DataFrame:
+                       anchor: str | Column = "sunday", latest: DataFrame | None = None,
+                       warmup: int = features.WARMUP_ROWS) -> DataFrame:
     """Per-series model input: complete rows (train/valid) and future rows.
 
     `rows` are weekly rows with features. Series with too few complete rows
-    get no rows at all, so they are skipped by the per-series fit.
+    get no rows at all, so they are skipped by the per-series fit. Future rows
+    copy each series' last row of `latest`, which is `rows` unless given.
     """
     keys = list(keys)
-    split = features.split_rows(rows, keys)
+    split = features.split_rows(rows, keys, warmup=warmup)
     hist = split.select(*keys, "week", F.lit(None).cast("int").alias("step"),
                         F.when(F.col("is_train"), "train").otherwise("valid").alias("role"),
                         target, *feats)
     elig = split.select(*keys).distinct()
-    fut = calendar.future_features(rows.join(elig, keys, "left_semi"), keys, horizon=horizon,
+    fut = calendar.future_features((rows if latest is None else latest).join(elig, keys, "left_semi"), keys,
+                                   horizon=horizon, carry=[f for f in feats if f not in CALENDAR_FEATURES],
                                    anchor=anchor)
     fut = fut.select(*keys, "week", "step", F.lit("future").alias("role"),
                      F.lit(None).cast("double").alias(target), *feats)
@@ -44,7 +67,7 @@ def history_and_future(rows: DataFrame, keys=("product",), target: str = "units"
 
 
 def _history_and_future(spark: SparkSession, data_dir: str, horizon: int = inputs.HORIZON) -> DataFrame:
-    return history_and_future(model_rows(spark, data_dir), horizon=horizon)
+    return history_and_future(weekly_rows(spark, data_dir), horizon=horizon)
 
 
 def pooled_linear_fitted_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +81,10 @@ def pooled_linear_fitted_history(spark: SparkSession, data_dir: str) -> DataFram
 
 def pooled_linear_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve future weeks per eligible product from the pooled linear model."""
-    rows = split_table(spark, data_dir)
-    model = models.fit_linear(rows.filter("is_train"), UNIT_FEATURES, "units")
-    elig = rows.select("product").distinct()
-    fut = calendar.future_features(model_rows(spark, data_dir).join(elig, ["product"], "left_semi"),
-                                   horizon=inputs.HORIZON)
-    out = models.predict(model, fut, floor=True)
+    rows = weekly_rows(spark, data_dir)
+    split = features.split_rows(rows)
+    model = models.fit_linear(split.filter("is_train"), UNIT_FEATURES, "units")
+    out = models.predict(model, future_of_eligible(rows, split), floor=True)
     return out.select("product", "step", "week", "forecast", F.lit("Original").alias("type"))
 
 
@@ -82,12 +103,10 @@ def inventory_target_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pooled_forest_forecast(spark: SparkSession, data_dir: str, num_trees: int = models.FOREST_TREES) -> DataFrame:
     """Twelve future weeks per eligible product from one pooled random forest."""
-    rows = split_table(spark, data_dir)
-    model = models.fit_forest(rows.filter("is_train"), UNIT_FEATURES, "units", num_trees=num_trees)
-    elig = rows.select("product").distinct()
-    fut = calendar.future_features(model_rows(spark, data_dir).join(elig, ["product"], "left_semi"),
-                                   horizon=inputs.HORIZON)
-    out = models.predict(model, fut, floor=True)
+    rows = weekly_rows(spark, data_dir)
+    split = features.split_rows(rows)
+    model = models.fit_forest(split.filter("is_train"), UNIT_FEATURES, "units", num_trees=num_trees)
+    out = models.predict(model, future_of_eligible(rows, split), floor=True)
     return out.select("product", "step", "week", "forecast", F.lit("Original").alias("type"))
 
 
@@ -174,3 +193,72 @@ def per_series_forest_accuracy(spark: SparkSession, data_dir: str,
     """
     fit = per_series_forecast(spark, data_dir, "forest", n_trees).filter(F.col("role") != "future")
     return reports.accuracy(fit.withColumn("is_train", F.col("role") == "train"), ["product", "is_train"])
+
+
+MODELS = ("linear", "forest")
+
+
+def model_selection(spark: SparkSession, data_dir: str, n_trees: int = models.FOREST_TREES) -> DataFrame:
+    """Each product's forecast for the planning weeks from its better model.
+
+    A linear model and a forest are fitted on the product's training rows. The
+    one with the lower mean absolute error on its validation rows makes the
+    forecast, the forest if both are equal. Both errors are returned.
+    """
+    rows = history_and_future(weekly_rows(spark, data_dir), anchor=F.lit(BEFORE_PLANNING))
+    fitted = models.forecast_by_series(rows, ["product"], UNIT_FEATURES, "units", method=MODELS, n_trees=n_trees)
+    series = Window.partitionBy("product")
+    errors = {f"{m}_mae": F.avg(F.when(F.col("role") == "valid", F.abs(F.col(f"{m}_forecast") - F.col("actual")))).over(series)
+              for m in MODELS}
+    linear = F.col("linear_mae") < F.col("forest_mae")
+    chosen = F.when(linear, F.col("linear_forecast")).otherwise(F.col("forest_forecast"))
+    return fitted.withColumns(errors).filter(F.col("role") == "future").select(
+        "product", "step", "week", F.when(linear, "linear").otherwise("forest").alias("model"), "linear_mae", "forest_mae",
+        F.greatest(chosen, F.lit(0.0)).alias("forecast"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[dt.date] = BACKTEST_CUTOFFS,
+                      horizon: int = inputs.HORIZON, n_trees: int = models.FOREST_TREES) -> DataFrame:
+    """How well forecasts from past weeks would have met the units sold since.
+
+    Each product is forecast from every cut-off with the rows up to that week
+    only. Errors are taken per product and step over the cut-offs; weeks without
+    sales lines are not scored.
+    """
+    rows = weekly_rows(spark, data_dir)
+    keys = ["product", "cutoff"]
+    past = rows.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs]))).filter("week <= cutoff")
+    known = history_and_future(past, keys, horizon=horizon, anchor=F.col("cutoff")).filter("role <> 'valid'")
+    fitted = models.forecast_by_series(known, keys, UNIT_FEATURES, "units", method=MODELS, n_trees=n_trees)
+    forecast = fitted.filter("role = 'future'").select(
+        "product", "step", "week", *[F.greatest(f"{m}_forecast", F.lit(0.0)).alias(m) for m in MODELS])
+    scored = forecast.join(rows.select("product", "week", F.col("units").alias("actual")), ["product", "week"])
+    return scored.groupBy("product", "step").agg(
+        F.count(F.lit(1)).alias("n"), *[e for m in MODELS for e in reports.error_measures("actual", m, f"{m}_")])
+
+
+def lag_feature_forecast(spark: SparkSession, data_dir: str, n_trees: int = models.FOREST_TREES) -> DataFrame:
+    """Units and sales value of 12 future weeks, from features that include the target's own past.
+
+    Besides the usual features a row has its target 1, 2, 4 and 8 rows earlier
+    and the means of the 4, 8 and 12 rows before it, never the row's own target.
+    Future rows hold these as they are right after the last weekly row.
+    """
+    keys = ["product", "target"]
+    stacked = model_rows(spark, data_dir, (*inputs.VALUE_COLUMNS, "sales")).select(
+        "product", "week", *FEATURE_COLUMNS, F.explode(F.array(*[
+            F.struct(F.lit(c.upper()).alias("target"), F.col(c).alias("value")) for c in ("units", "sales")])).alias("t"))
+    rows = stacked.select(*keys[:1], "t.*", "week", *FEATURE_COLUMNS)
+    rows = features.add_lags(rows, keys, "value", prefix="lag_")
+    rows = features.add_rolling_means(rows, keys, "value", prefix="mean_", include_current=False)
+    # The same features as the row after this one will have them.
+    rows = features.add_lags(rows, keys, "value", lags=[k - 1 for k in features.DEFAULT_LAGS], prefix="next_lag_")
+    rows = materialize(features.add_rolling_means(rows, keys, "value", prefix="next_mean_"))
+    own = {**{f"lag_{k}": f"next_lag_{k - 1}" for k in features.DEFAULT_LAGS},
+           **{f"mean_{k}": f"next_mean_{k}" for k in features.DEFAULT_WINDOWS}}
+    feats = [*UNIT_FEATURES, *own]
+    latest = rows.withColumns({name: F.col(following) for name, following in own.items()})
+    known = history_and_future(rows, keys, "value", feats, latest=latest, warmup=max(features.DEFAULT_WINDOWS))
+    fitted = models.forecast_by_series(known.filter("role <> 'valid'"), keys, feats, "value", method=MODELS, n_trees=n_trees)
+    return fitted.filter("role = 'future'").select(
+        *keys, "step", "week", *[F.greatest(f"{m}_forecast", F.lit(0.0)).alias(f"{m}_forecast") for m in MODELS])

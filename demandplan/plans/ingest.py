@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandplan.functions.dates import parse_date
 from demandplan.functions.text import strip
+from demandplan.operators import prepare
 from demandplan.session import fresh_dir
 from demandplan.sources import tables, uploads
 from demandplan.streaming import merges, weekly_sales
@@ -144,3 +145,50 @@ SELECT product, week, CAST(COALESCE(SUM(units), 0) AS DOUBLE) AS units,
        CAST(COALESCE(SUM(sales), 0) AS DOUBLE) AS sales, COUNT(*) AS n_lines
 FROM wl WHERE epoch(loaded_at) <= epoch(CAST(week + 35 AS TIMESTAMPTZ)) GROUP BY product, week
 """
+
+
+PRODUCT_ATTRIBUTES = ("category", "manufacturer", "brand", "subcategory", "size")
+
+
+def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean weekly sales table for reports and forecasts, and return it.
+
+    Lines without a week or units go to a quarantine table with the reason. Of
+    the others the latest delivery of each store, product and week is kept
+    whole, with the product master's attributes; missing numbers become 0 and
+    missing text Unknown. Both tables are written side by side in a new folder.
+    """
+    path = fresh_dir(spark, "clean_sales")
+    lines = tables.read_table(spark, data_dir, tables.SALES)
+    reason = F.when(F.col("week").isNull(), "no week").when(F.col("units").isNull(), "no units")
+    lines.withColumn("reason", reason).filter("reason is not null").distinct().write.parquet(f"{path}/quarantine")
+
+    master = tables.read_table(spark, data_dir, tables.PRODUCTS).groupBy("product").agg(
+        F.max(F.struct(*PRODUCT_ATTRIBUTES)).alias("master"))
+    kept = prepare.latest_deliveries(prepare.snap_weeks(lines.filter("units is not null")))
+    named = kept.join(master, ["product"], "left").withColumns(
+        {c: F.coalesce(F.col(f"master.{c}"), F.col(c)) if c == "category" else F.col(f"master.{c}") for c in PRODUCT_ATTRIBUTES})
+    prepare.fill_missing(named.select(
+        "store", "product", "week", "line_id", "store_type", *PRODUCT_ATTRIBUTES, "units", "sales", "base_price", "price",
+        "inventory", "visits", "display", "feature")).write.parquet(f"{path}/sales")
+    return spark.read.parquet(f"{path}/sales")
+
+
+# Reference SQL (DuckDB) stating what the clean sales table holds.
+
+CLEAN_SALES_TABLE_SQL = """
+WITH wl AS (SELECT * REPLACE (CAST(date_trunc('week', week) AS DATE) AS week) FROM store_week_sales
+            WHERE week IS NOT NULL AND units IS NOT NULL),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY store, product, week
+                                                  ORDER BY loaded_at DESC NULLS LAST, line_id DESC NULLS LAST) AS r FROM wl)
+      WHERE r = 1),
+m AS (SELECT DISTINCT product, category, manufacturer, brand, subcategory, size FROM products)
+SELECT COALESCE(k.store, 'Unknown') AS store, COALESCE(k.product, 'Unknown') AS product, k.week, COALESCE(line_id, 0) AS line_id,
+       COALESCE(store_type, 'Unknown') AS store_type, COALESCE(m.category, k.category, 'Unknown') AS category,
+       COALESCE(m.manufacturer, 'Unknown') AS manufacturer, COALESCE(m.brand, 'Unknown') AS brand,
+       COALESCE(m.subcategory, 'Unknown') AS subcategory, COALESCE(m.size, 'Unknown') AS size,
+       COALESCE(units, 0) AS units, COALESCE(sales, 0) AS sales, COALESCE(k.base_price, 0) AS base_price,
+       COALESCE(price, 0) AS price, COALESCE(inventory, 0) AS inventory, COALESCE(visits, 0) AS visits,
+       COALESCE(display, 0) AS display, COALESCE(feature, 0) AS feature
+FROM k LEFT JOIN m ON m.product = k.product
+"""

@@ -18,6 +18,8 @@ HISTORY_ORIGIN = dt.date(2021, 1, 4)
 
 SALES_COLUMNS = ("line_id", "week", "product", "store", "units", "sales", "price", "base_price",
                  "inventory", "visits", "display", "feature")
+# What weekly rows hold unless a job asks for less.
+VALUE_COLUMNS = ("units", "price", "base_price", "inventory", "visits", "display", "feature")
 
 
 def sales_lines(spark: SparkSession, data_dir: str, columns=SALES_COLUMNS) -> DataFrame:
@@ -29,9 +31,10 @@ def sales_lines(spark: SparkSession, data_dir: str, columns=SALES_COLUMNS) -> Da
     return prepare.clean_lines(raw)
 
 
-def weekly(spark: SparkSession, data_dir: str, keys=("product",), count_lines: bool = False) -> DataFrame:
-    """Weekly rows per series (sums, means and flag maxima; nulls as 0)."""
-    cols = tuple(dict.fromkeys((*SALES_COLUMNS, *keys)))
+def weekly(spark: SparkSession, data_dir: str, keys=("product",), count_lines: bool = False,
+           values=VALUE_COLUMNS) -> DataFrame:
+    """Weekly rows per series (sums, means and flag maxima; nulls as 0) of the named values."""
+    cols = tuple(dict.fromkeys(("line_id", "week", *values, *keys)))
     return features.weekly_aggregate(sales_lines(spark, data_dir, cols), keys,
                                      count_lines=count_lines)
 

@@ -115,7 +115,7 @@ INVENTORY_CHECK_WEEKS = (dt.date(2024, 12, 23), dt.date(2025, 1, 6))
 
 def inventory_at_week(spark: SparkSession, data_dir: str, weeks=INVENTORY_CHECK_WEEKS) -> DataFrame:
     """Inventory figure per product at chosen weeks: forecast, recorded or 0."""
-    w = inputs.weekly(spark, data_dir)
+    w = inputs.weekly(spark, data_dir, values=("inventory",))
     return inventory.inventory_at_week(w.select("product"), weeks,
                                        inputs.baseline_forecast(spark, data_dir), w)
 
@@ -131,6 +131,13 @@ def horizon_rollup(spark: SparkSession, data_dir: str, horizon: int = 26) -> Dat
     return reports.rollup_by_horizon(inputs.adjusted_forecast(spark, data_dir), horizon)
 
 
+def scenario_rollup(spark: SparkSession, data_dir: str, horizon: int = 26) -> DataFrame:
+    """Planned demand with and without planner edits, summed into the horizon's period."""
+    edited = apply_overrides(spark, data_dir)
+    return edited.groupBy("product", reports.period_start(horizon).alias("period_start")).agg(
+        F.sum("base_demand").alias("base_demand"), F.sum(F.bround("new_demand", 0)).alias("new_demand"))
+
+
 def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original and adjusted totals per product and overall, with percent change."""
     return reports.impact_summary(inputs.baseline_forecast(spark, data_dir),
@@ -335,6 +342,13 @@ re AS (SELECT x.*, CASE WHEN x.inventory_override IS NOT NULL THEN x.inventory_o
        FROM anch x JOIN marks y ON y.product = x.product AND y.rn = x.a)
 """
 
+SCENARIO_ROLLUP_SQL = f"""
+WITH {_BASE_SQL}, {_EDITS_SQL}
+SELECT product, CAST(date_trunc('month', week) AS DATE) AS period_start, SUM(base_demand) AS base_demand,
+       SUM(round_even(new_demand, 0)) AS new_demand
+FROM applied GROUP BY 1, 2
+"""
+
 APPLY_OVERRIDES_SQL = f"""
 WITH {_BASE_SQL}, {_EDITS_SQL}
 SELECT product, week, base_demand, inventory, new_demand, inventory_override, new_inventory FROM applied

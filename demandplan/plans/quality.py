@@ -288,14 +288,14 @@ FROM stores
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: mean weekly units with and without display or feature promotion, and the lift."""
-    w = inputs.weekly(spark, data_dir)
+    w = inputs.weekly(spark, data_dir, values=("units", "display", "feature"))
     return diagnostics.promotion_lift(w).select("product", "promo_weeks", "base_weeks", "promo_mean",
                                                 "base_mean", "lift")
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: log-log slope of weekly units on mean selling price."""
-    return diagnostics.price_elasticity(inputs.weekly(spark, data_dir))
+    return diagnostics.price_elasticity(inputs.weekly(spark, data_dir, values=("units", "price")))
 
 
 PROMOTION_LIFT_SQL = f"""

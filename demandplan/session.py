@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the planning jobs: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -54,6 +54,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an expensive intermediate to the shared checkpoint folder.
+
+    Later steps read it back instead of recomputing its lineage (table scans
+    and model fits included), and a lost executor does not send them back.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for CPU-heavy per-series stages (model fits in Python).
 

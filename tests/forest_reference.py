@@ -11,16 +11,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def _best_split(X: np.ndarray, y: np.ndarray):
+def _best_split(X: np.ndarray, y: np.ndarray, weight: np.ndarray):
     """The (feature, threshold) that most reduces squared error, or None."""
-    m = len(y)
+    m = weight.sum()
     order = np.argsort(X, axis=0, kind="stable")
     cols = np.arange(X.shape[1])
     xs = X[order, cols]
-    ys = y[order]
+    ys = (weight * y)[order]
     left_sum = np.cumsum(ys, axis=0)[:-1]
     total = left_sum[-1] + ys[-1]
-    n_left = np.arange(1, m, dtype=float)[:, None]
+    n_left = np.cumsum(weight[order], axis=0)[:-1]
     n_right = m - n_left
     gain = left_sum ** 2 / n_left + (total - left_sum) ** 2 / n_right
     gain[xs[1:] <= xs[:-1]] = -np.inf
@@ -33,8 +33,11 @@ def _best_split(X: np.ndarray, y: np.ndarray):
     return j, (t if t < xs[i + 1, j] else xs[i, j])
 
 
-def grow_tree(X: np.ndarray, y: np.ndarray, max_depth: int, min_split: int):
-    """A regression tree as parallel arrays (feature, threshold, left, right, value)."""
+def grow_tree(X: np.ndarray, y: np.ndarray, weight: np.ndarray, max_depth: int, min_split: int):
+    """A regression tree as parallel arrays (feature, threshold, left, right, value).
+
+    A node is split only if it has `min_split` rows, however much they weigh.
+    """
     feat, thr, left, right, value = [], [], [], [], []
     stack = [(np.arange(len(y)), 0, -1, False)]
     while stack:
@@ -47,10 +50,10 @@ def grow_tree(X: np.ndarray, y: np.ndarray, max_depth: int, min_split: int):
         thr.append(0.0)
         left.append(-1)
         right.append(-1)
-        value.append(float(ys.sum()) / len(ys))
+        value.append(float((weight[idx] * ys).sum()) / weight[idx].sum())
         if depth >= max_depth or len(idx) < max(min_split, 2) or np.all(ys == ys[0]):
             continue
-        split = _best_split(X[idx], ys)
+        split = _best_split(X[idx], ys, weight[idx])
         if split is None:
             continue
         j, t = split
@@ -83,6 +86,6 @@ def fit_predict_forest(X: np.ndarray, y: np.ndarray, X_new: np.ndarray, n_trees:
     n = len(y)
     out = np.zeros(len(X_new))
     for _ in range(n_trees):
-        idx = rng.integers(0, n, n)
-        out += predict_tree(grow_tree(X[idx], y[idx], max_depth, min_split), X_new)
+        idx, times = np.unique(rng.integers(0, n, n), return_counts=True)
+        out += predict_tree(grow_tree(X[idx], y[idx], times.astype(float), max_depth, min_split), X_new)
     return out / n_trees

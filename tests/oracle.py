@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("store_week_sales", "products", "stores", "supply_settings", "plan_overrides", "upload_lines",
-          "llm_replies", "planner_questions")
+          "llm_replies", "planner_questions", "store_overrides")
 
 
 def run_sql(sql: str, data_dir: str) -> pd.DataFrame:

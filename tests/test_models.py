@@ -89,6 +89,19 @@ def test_forest_is_repeatable_and_finds_a_planted_signal():
     assert fit_predict_forest(X, y, X, n_trees=10).min() >= y.min() - 1e-9
 
 
+def test_forest_splits_no_node_of_fewer_rows_than_asked():
+    X, y = np.arange(9.0)[:, None], np.arange(9.0) ** 2
+    few = fit_predict_forest(X, y, X, n_trees=50)  # nine rows, drawn more than ten times over
+    assert np.ptp(few) < 1e-9
+    assert np.ptp(fit_predict_forest(X, y, X, n_trees=50, min_split=3)) > 10
+
+
+def test_constant_feature_with_an_inexact_mean_changes_nothing():
+    X = np.column_stack([np.arange(7.0), np.full(7, 0.1)])
+    got = models._linear_min_norm(X, 2 * X[:, 0], np.array([[10.0, 0.3]]))
+    assert got[0] == pytest.approx(20, abs=1e-6)
+
+
 def test_forest_equals_tree_by_tree_reference():
     from tests.forest_reference import fit_predict_forest as reference
     for trial in range(4):
