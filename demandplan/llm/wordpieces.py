@@ -1,9 +1,9 @@
 """Exact token ids at a fraction of the tokenizer's cost, by caching words.
 
 The word tokenizer folds case, splits a text into runs of letters, single
-digits and runs of symbols, and encodes each piece on its own. Pieces repeat
-far more often than texts, so each is encoded once per Python worker and looked
-up afterwards. Texts with characters outside the plain ranges below, for which
+digits and runs of symbols, and encodes each piece on its own; no piece spans
+white space. What stands between white space repeats far more often than texts,
+so each such word is encoded once per Python worker and looked up afterwards. Texts with characters outside the plain ranges below, for which
 the split or the case folding could differ, go through the tokenizer itself.
 """
 
@@ -36,8 +36,12 @@ class _Slots(dict):
         self.starts, self.sizes, self.flat = array("q"), array("q"), array("I")
 
     def __missing__(self, word: str) -> int:
-        written = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
-        ids = [t.id for t in self.model.tokenize(written)]
+        pieces = _PIECE.findall(word)
+        if pieces == [word]:
+            written = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
+            ids = [t.id for t in self.model.tokenize(written)]
+        else:
+            ids = [i for at in map(self.__getitem__, pieces) for i in self.flat[self.starts[at]:self.starts[at] + self.sizes[at]]]
         self.starts.append(len(self.flat))
         self.sizes.append(len(ids))
         self.flat.extend(ids)
@@ -46,9 +50,9 @@ class _Slots(dict):
 
 
 class WordEncoder:
-    """Encodes texts with one tokenizer file; starts its cache anew after ``cached_words`` words."""
+    """Encodes texts with one tokenizer file; starts its cache anew after ``cached_words`` words or 8 times as many ids."""
 
-    def __init__(self, path: str, cached_words: int = 500_000):
+    def __init__(self, path: str, cached_words: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -61,8 +65,8 @@ class WordEncoder:
             return np.zeros(0, np.uint32)
         if _NOT_PLAIN.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = _PIECE.findall(text.lower())
-        if len(self.slots) > self.cached_words:
+        words = text.lower().split()
+        if len(self.slots) > self.cached_words or len(self.slots.flat) > 8 * self.cached_words:
             self.slots = _Slots(self.tokenizer.model)
         slots = self.slots
         at = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
