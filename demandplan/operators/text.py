@@ -210,7 +210,10 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], str],
             responses, errors = [], []
             for m, p in zip(pdf["model"], pdf["prompt"]):
                 try:
-                    responses.append(client(m, p))
+                    reply = client(m, p)
+                    if reply is None:
+                        raise ValueError("the model gave no reply")
+                    responses.append(reply)
                     errors.append(None)
                 except Exception as exc:  # the error text is kept as data
                     responses.append(None)

@@ -8,9 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandplan.functions.text import ordered_lines
 from demandplan.operators import inventory, reports, text
 from demandplan.plans import inputs
 from demandplan.sources import tables
+from demandplan.streaming.state import VersionedTable, new_run_id
 
 
 def forecast_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,38 @@ def override_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.override_notes(inventory.latest_overrides(inputs.overrides(spark, data_dir)))
 
 
+def question_answer_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planner question as a prompt: its products' edits, the question, their history and forecast."""
+    asked = tables.read_table(spark, data_dir, tables.PLANNER_QUESTIONS).select("question_id", "product").distinct()
+    notes = asked.join(override_notes(spark, data_dir), ["product"]).groupBy("question_id").agg(
+        ordered_lines("product", F.concat(F.lit("Edits of "), "product", F.lit(":\n"), "notes"), "\n\n").alias("notes"))
+    prompt = F.concat_ws("\n\n", F.lit("Answer the planner's question from the figures given."), "notes",
+                         "question", "context")
+    return question_prompts(spark, data_dir).join(notes, ["question_id"], "left").select(
+        "question_id", "question", "n_products", prompt.alias("prompt"))
+
+
+def question_answer_batch(questions: DataFrame, client: Callable[[str, str], str], model: str,
+                          store_dir: str) -> DataFrame:
+    """Answers to all questions, stored by prompt in `store_dir`.
+
+    Each distinct prompt without a stored answer is sent once; questions with
+    equal prompts share the reply. A failed call leaves its message in ``error``
+    and is tried again by the next run with the same `store_dir`.
+    """
+    spark = questions.sparkSession
+    store = VersionedTable(spark, f"{store_dir}/answers")
+    known = store.current()
+    asks = questions.withColumn("model", F.lit(model))
+    run = f"{store_dir}/runs/{new_run_id()}"
+    text.complete_prompts(asks, client, known).write.parquet(run)  # calls are made once, here
+    replies = spark.read.parquet(run)
+    fresh = replies.filter("source = 'model' and error is null").select("model", "prompt", "response")
+    store.commit(fresh if known is None else known.unionByName(fresh))
+    return asks.join(replies, ["model", "prompt"]).select(
+        "question_id", "question", "n_products", "prompt", F.col("response").alias("answer"), "error")
+
+
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.LLM_REPLIES)
 
