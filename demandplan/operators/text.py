@@ -111,10 +111,13 @@ def portfolio_prompts(sections: DataFrame, group: Sequence[str], keys: Sequence[
 
     Each group's series are numbered in key order and split into parts of at
     most `max_series`, so every series lands in exactly one prompt and no
-    prompt grows without bound. Output: group, part, n_series, prompt.
+    prompt grows without bound. Only keys are numbered within a group; the
+    texts join by key, so no task holds a whole group's text. `sections` is
+    read twice. Output: group, part, n_series, prompt.
     """
     w = Window.partitionBy(*group).orderBy(*keys)
-    numbered = sections.withColumn("_i", F.row_number().over(w) - 1).withColumn(
+    places = sections.select(*keys, (F.row_number().over(w) - 1).alias("_i"))
+    numbered = sections.join(places, list(keys)).withColumn(
         "part", (F.floor(F.col("_i") / max_series) + 1).cast("int"))
     g = numbered.groupBy(*group, "part").agg(
         F.count(F.lit(1)).alias("n_series"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from demandplan.functions.text import ordered_lines
 from demandplan.operators import inventory, reports, text
 from demandplan.plans import inputs
+from demandplan.session import materialize
 from demandplan.sources import tables
 from demandplan.streaming.state import VersionedTable, new_run_id
 
@@ -37,7 +38,7 @@ def portfolio_prompts(spark: SparkSession, data_dir: str, max_series: int = 25)
                                     history=_recent_history(spark, data_dir, 12))
     cats = tables.read_table(spark, data_dir, tables.PRODUCTS).select("product", "category")
     sections = sections.join(cats, ["product"], "left").fillna("Unknown", subset=["category"])
-    return text.portfolio_prompts(sections, ["category"], max_series=max_series)
+    return text.portfolio_prompts(materialize(sections), ["category"], max_series=max_series)
 
 
 def question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
