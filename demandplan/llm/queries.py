@@ -102,8 +102,9 @@ def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, and their likeness to each other and to the next document.
 
-    For documents with an id divisible by 50, ``n_similar`` counts the other
-    documents whose fingerprint differs in at most three bits.
+    For documents with an id divisible by 50, ``similar_ids`` lists the other
+    documents whose fingerprint is within the search radius, and ``n_similar``
+    is their number.
     """
     pairs = simhash.with_next_text(_read(spark, data_dir, "documents")).withColumn(
         "edited", simhash.edited(F.col("text"), F.col("next_text")))
@@ -119,15 +120,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     own = prints.where("kind = 0").select("doc_id", "fingerprint").dropDuplicates(["doc_id"])
     changed = prints.where("kind = 1").select("doc_id", F.col("fingerprint").alias("edited")).dropDuplicates(["doc_id"])
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("following"))
-    copies = own.groupBy("fingerprint").count()
-    similar = (simhash.within_radius(own.where("doc_id % 50 = 0"), own)
-               .join(copies.withColumnRenamed("fingerprint", "other"), "other")
-               .groupBy("fingerprint").agg((F.sum("count") - 1).alias("n_similar")))
+    copies = own.groupBy(F.col("fingerprint").alias("other")).agg(F.collect_list("doc_id").alias("ids"))
+    similar = (simhash.within_radius(own.where("doc_id % 50 = 0"), own).join(copies, "other")
+               .groupBy("fingerprint").agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids")))
     none = F.lit(0).cast("long")
     found = (facts.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left")
              .join(similar, "fingerprint", "left"))
+    others = F.when(F.col("doc_id") % 50 == 0, F.array_remove(F.coalesce("ids", F.array().cast("array<long>")), F.col("doc_id")))
     fp, edit, after = (F.coalesce(c, none) for c in ("fingerprint", "edited", "following"))
     return found.select("doc_id", "n_chars", "edited_sha256", F.lpad(F.lower(F.hex(fp)), 16, "0").alias("fingerprint"),
                         F.lpad(F.lower(F.hex(edit)), 16, "0").alias("edited_fingerprint"),
                         simhash.likeness(fp, edit).alias("near_edited"), simhash.likeness(fp, after).alias("near_next"),
-                        F.when(F.col("doc_id") % 50 == 0, F.coalesce("n_similar", none)).alias("n_similar"))
+                        F.size(others).cast("long").alias("n_similar"), others.alias("similar_ids"))

@@ -13,8 +13,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = (13, 13, 13, 13, 12)
-RADIUS = 3
+BLOCKS = (22, 21, 21)
+# Copies that share three quarters of their five-word passages differ in 7 bits
+# at the median and in at most 10 in nine of ten cases; unrelated texts seldom
+# differ in fewer than 17.
+RADIUS = 10
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,26 +42,46 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / 64
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(fingerprint, other): all distinct ``fingerprint`` values of ``prints`` within ``radius`` of each query's.
 
-    The bits are permuted into tables keyed by two of five blocks. Up to three
-    differing bits leave two blocks whole, so every match meets in some table.
+    The bits are cut into three blocks with a table each, and the radius is
+    shared out so that every match is near enough in some block. Each query is
+    looked up there under all keys that near; ``prints`` has one row per table.
+    A pair counts in the first table that finds it. The number of keys grows
+    steeply with the radius: 3,378 per query at 10 bits.
     """
-    if not 0 <= radius <= len(BLOCKS) - 2:
-        raise ValueError(f"radius must be 0 to {len(BLOCKS) - 2}")
+    if not 0 <= radius <= 64:
+        raise ValueError("radius must be 0 to 64")
+    spark = queries.sparkSession
     starts = [sum(BLOCKS[:k]) for k in range(len(BLOCKS))]
-    masks = [sum(((1 << BLOCKS[k]) - 1) << starts[k] for k in pair) for pair in combinations(range(len(BLOCKS)), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.struct(F.lit(k).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("key"))
-                for k, m in enumerate(signed)]
-        return df.select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("k"))
-
-    return (tables(queries, "fingerprint").join(tables(prints, "other"), "k")
-            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
-            .select("fingerprint", "other").distinct())
+    masks = [F.lit(_signed(((1 << n) - 1) << at)).cast("long") for n, at in zip(BLOCKS, starts, strict=True)]
+    # If every block differed in more than its share, the whole would differ in more than the radius.
+    spare = radius + 1 - len(BLOCKS)
+    shares = [(spare + k) // len(BLOCKS) for k in range(len(BLOCKS))]
+    changes = [(k, _signed(sum(1 << (at + bit) for bit in flipped)))
+               for k, (n, at, share) in enumerate(zip(BLOCKS, starts, shares, strict=True))
+               for flips in range(share + 1) for flipped in combinations(range(n), flips)]
+    flips = F.broadcast(spark.createDataFrame(changes, "table int, flip long"))
+
+    def block(value: Column) -> Column:
+        return F.element_at(F.array(*[value.bitwiseAND(m) for m in masks]), F.col("table") + 1)
+
+    # A fixed number of tasks: the few bytes of the queries become many keys.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = (queries.select("fingerprint").where("fingerprint is not null").repartition(parts, "fingerprint").distinct()
+            .crossJoin(flips).select("fingerprint", "table", block(F.col("fingerprint").bitwiseXOR(F.col("flip"))).alias("key")))
+    tables = (prints.select(F.col("fingerprint").alias("other")).distinct()
+              .select("other", F.explode(F.array(*map(F.lit, range(len(BLOCKS))))).alias("table"))
+              .select("other", "table", block(F.col("other")).alias("key")))
+    apart = F.col("fingerprint").bitwiseXOR(F.col("other"))
+    first = F.coalesce(*[F.when(F.bit_count(apart.bitwiseAND(m)) <= share, k) for k, (m, share) in enumerate(zip(masks, shares, strict=True))])
+    return (keys.join(tables, ["table", "key"]).where((F.bit_count(apart) <= radius) & (first == F.col("table")))
+            .select("fingerprint", "other"))
 
 
 def with_next_text(documents: DataFrame, ranges: int = 20_000) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandplan.llm import decontaminate, html_text, jaccard, language, licenses, packing, private_data, simhash, token_files, toxicity
+from demandplan.llm import decontaminate, html_text, jaccard, language, licenses, packing, private_data, queries, simhash, token_files, toxicity
 from demandplan.llm.wordpieces import WordEncoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -199,12 +199,29 @@ def test_fingerprint_search_equals_brute_force(spark, documents):
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     got = {(x.fingerprint, x.other) for x in simhash.within_radius(df, df).collect()}
     assert got == {(a, b) for a in prints for b in prints if ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
+    far = prints + [p ^ sum(1 << b for b in r.sample(range(63), n)) for n in range(5, 13) for p in prints[40:60]]
+    df = spark.createDataFrame([(p,) for p in far], "fingerprint long")
+    for radius in (0, 1, 7, simhash.RADIUS):
+        got = [(x.fingerprint, x.other) for x in simhash.within_radius(df, df, radius).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == {(a, b) for a in far for b in far if ((a ^ b) & (2**64 - 1)).bit_count() <= radius}
     own = {x.doc_id: x.fingerprint for x in simhash.fingerprints(documents, ["doc_id"]).collect()}
     assert own[0] == own[4] and own[5] == own[6] == 0 and ((own[0] ^ own[1]) & (2**64 - 1)).bit_count() < 12
     following = {x.doc_id: x.next_id for x in simhash.with_next_text(documents.where("doc_id in (0, 5, 30)")).collect()}
     assert following == {0: 5, 5: 30, 30: 0}
 
 
+def test_search_lists_copies_with_changed_words(spark, scratch_dir):
+    words = {k: prose(500 + k, 300) for k in range(0, 500, 50)}
+    rows = [(k, " ".join(w)) for k, w in words.items()]
+    rows += [(k + n, " ".join("changed" if i % 60 == n else x for i, x in enumerate(w))) for k, w in words.items() for n in (1, 2)]
+    spark.createDataFrame([*rows, (501, rows[0][1])], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: (r.n_similar, r.similar_ids) for r in queries.document_fingerprints(spark, scratch_dir).collect()}
+    want = {k: [k + 1, k + 2, *([501] if k == 0 else [])] for k in words}
+    assert {k: v for k, v in got.items() if k % 50 == 0} == {k: (len(v), v) for k, v in want.items()}
+    assert got[1][1] is None
+
+
 def test_empty_tables(documents):
     none = documents.where(F.lit(False))
     assert jaccard.near_duplicate_classes(none).count() == 0
