@@ -1,11 +1,12 @@
 """Personal data by base patterns and bootstrapped contexts.
 
 Emails, IP addresses, payment cards and phone numbers that fit a strict
-pattern are the seeds. They and all other words with digits form a graph of
-instances (the written values) and lexical patterns (a value's shape, alone
-and with its neighbouring word). Patterns are scored by how many of their
-instances are trusted, instances by their best patterns, in turns. Values that
-a high-confidence pattern finds are added to the seeds' spans.
+pattern are the seeds. They and all other words and groups of words with digits
+form a graph of instances (the written values) and lexical patterns (the word
+before a value or after it, the value's shape, and both together). Patterns are
+scored by how many of their instances are trusted, instances by their best
+patterns, in turns. Values that a high-confidence pattern finds are added to
+the seeds' spans.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"""(?<==)\s*["']?([0-9a-f]{32,})(?![0-9a-z])""")
 _DIGIT = re.compile(r"[0-9]")
 _CANDIDATE = re.compile(r"[^\s0-9]{0,64}[0-9][^\s]*")
+# Numbers written in groups, such as 555 123 4567.
+_GROUPS = re.compile(r"(?<!\S)[+(]{0,2}[0-9][0-9().-]*+(?: \(?[0-9][0-9().-]*+(?![^\s,;:!?\"']))++")
+_HEX = re.compile(r"(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}")
+_BEFORE = re.compile(r"([^\W\d]+)([^\w]{0,5})$")
+_AFTER = re.compile(r"[^\w]{0,5}([^\W\d]+)")
+# Letters and digits that a value needs at least to be taken for personal data by its context.
+LEAST_SIZE = 6
 _EDGE = re.compile(r"[A-Za-z0-9+](?:.*[A-Za-z0-9])?", re.DOTALL)
 _RUN = re.compile(r"[0-9]+|[A-Za-z]+")
 
@@ -70,40 +78,61 @@ def base_spans(text: str | None) -> list[Span]:
 
 
 def shape(value: str) -> str:
-    """Runs of digits as their length, other runs of letters as ``a``: 10.0.0.1 has the shape 2.1.1.1."""
+    """Runs of digits as their length, other runs of letters as ``a``: 10.0.0.1 has the shape 2.1.1.1. Long hexadecimal values are ``hex``."""
+    if _HEX.fullmatch(value):
+        return "hex"
     return _RUN.sub(lambda m: str(len(m.group())) if m.group()[0].isdigit() else "a", value)[:80]
 
 
+def _neighbours(text: str, start: int, end: int) -> tuple[str, str]:
+    """The word before a value, with an equals sign if one stands between, and the word after it; empty if there is none."""
+    before, after = _BEFORE.search(text[max(0, start - 40):start]), _AFTER.match(text[end:end + 40])
+    return (before[1].lower()[-24:] + "=" * ("=" in before[2]) if before else "", after[1].lower()[:24] if after else "")
+
+
+def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of values with digits outside ``taken``: numbers in groups that are as long as a phone or card, and single words."""
+    def free(places: Iterator[re.Match], used: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        k = 0
+        for m in places:
+            inner = _EDGE.search(m.group())
+            if inner is None or inner.end() - inner.start() > 256:
+                continue
+            a, b = m.start() + inner.start(), m.start() + inner.end()
+            while k < len(used) and used[k][1] <= a:
+                k += 1
+            if k == len(used) or used[k][0] >= b:
+                yield a, b
+
+    def one_number(m: re.Match) -> bool:
+        sizes = [len(_DIGIT.findall(part)) for part in m.group().split()]
+        return 7 <= sum(sizes) <= 19 and max(sizes) < 10  # a part of ten digits is a number of its own
+
+    groups = list(free(filter(one_number, _GROUPS.finditer(text)), taken))
+    yield from groups
+    yield from free(_CANDIDATE.finditer(text), sorted([*taken, *groups]))
+
+
 def mentions(text: str | None, base: list[Span]) -> list[dict]:
-    """The base spans, secrets and all other words with digits, each with its shape and neighbouring words."""
+    """The base spans, secrets and all other values with digits, each with its shape and neighbouring words."""
     if not text or not _DIGIT.search(text):
         return []
     secrets = [("secret", m.start(1), m.end(1)) for m in _SECRET.finditer(text)] if "=" in text else []
     known = [*base, *secrets]
-    taken = sorted((a, b) for _, a, b in known)
-    free, k = [], 0
-    for m in _CANDIDATE.finditer(text):
-        inner = _EDGE.search(m.group())
-        if inner is None or inner.end() - inner.start() > 256:
-            continue
-        a, b = m.start() + inner.start(), m.start() + inner.end()
-        while k < len(taken) and taken[k][1] <= a:
-            k += 1
-        if k == len(taken) or taken[k][0] >= b:
-            free.append((None, a, b))
+    free = [(None, a, b) for a, b in _candidates(text, sorted((a, b) for _, a, b in known))]
     out = []
     for kind, a, b in [*known, *free]:
-        before = text[max(0, a - 40):a].split()
         value = text[a:b]
-        out.append({"kind": kind, "start": a, "end": b, "shape": "hex" if kind == "secret" else shape(value),
+        left, right = _neighbours(text, a, b)
+        out.append({"kind": kind, "start": a, "end": b, "shape": shape(value), "left": left, "right": right,
                     "instance": hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=12).hexdigest(),
-                    "left": before[-1].lower()[-24:] if before else ""})
+                    "size": sum(map(str.isalnum, value))})
     return out
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _MENTION = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("shape", pa.string()),
-                      ("instance", pa.string()), ("left", pa.string())])
+                      ("left", pa.string()), ("right", pa.string()), ("instance", pa.string()), ("size", pa.int64())])
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +149,13 @@ def bootstrap(found: DataFrame, rounds: int = 2, trusted: float = 0.8, support:
 
     ``found`` has one row per mention. A pattern counts with at least
     ``support`` distinct seeds; its confidence is the share of its instances
-    that are trusted so far.
+    that are trusted so far. Values of fewer than ``LEAST_SIZE`` letters and
+    digits count against patterns but are never added.
     """
     graph = found.select("kind", "instance", F.explode(F.array(
-        F.concat(F.lit("shape "), "shape"), F.concat(F.lit("after "), "left", F.lit(" "), "shape"))).alias("pattern")).distinct()
+        F.concat(F.lit("shape "), "shape"), F.concat(F.lit("both "), "left", F.lit(" "), "shape"),
+        F.when(F.col("left") != "", F.concat(F.lit("after "), "left")),
+        F.when(F.col("right") != "", F.concat(F.lit("before "), "right")))).alias("pattern")).where("pattern is not null").distinct()
     seeds = graph.where("kind is not null").groupBy("instance").agg(F.min("kind").alias("seed"))
     edges = graph.select("instance", "pattern").distinct().join(seeds, "instance", "left")
     belief = edges.withColumn("as", F.col("seed")).withColumn("score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0))
@@ -140,7 +172,7 @@ def bootstrap(found: DataFrame, rounds: int = 2, trusted: float = 0.8, support:
                   .withColumn("score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))))
                   .drop("best"))
     accepted = belief.where("as is not null").select("instance", "as").distinct()
-    return (found.where("kind is null or kind = 'secret'").join(accepted, "instance")
+    return (found.where(f"kind = 'secret' or kind is null and size >= {LEAST_SIZE}").join(accepted, "instance")
             .select("doc_id", F.coalesce("kind", "as").alias("kind"), "start", "end").distinct())
 
 
@@ -149,13 +181,13 @@ def private_spans(documents: DataFrame) -> DataFrame:
 
     Every whole ``text`` is searched; null and empty ones have no spans. Rows
     without a ``doc_id`` keep their base spans and get none added; repeated rows
-    stay repeated. Only words with digits are shuffled, never texts.
+    stay repeated. Only values with digits and their neighbouring words are shuffled, never texts.
     """
     spark = ship_package(documents.sparkSession)
     path = fresh_dir(spark, "private")
     span = "struct<kind:string,start:long,end:long"
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .mapInArrow(_find, f"doc_id long, base array<{span}>>, mentions array<{span},shape:string,instance:string,left:string>>")
+     .mapInArrow(_find, f"doc_id long, base array<{span}>>, mentions array<{span},shape:string,left:string,right:string,instance:string,size:long>>")
      .write.parquet(path))
     rows = spark.read.parquet(path)
     added = (bootstrap(rows.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*"))

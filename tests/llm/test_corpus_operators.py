@@ -135,11 +135,23 @@ def test_private_data(spark):
     # A value behind the word that introduces many known ones is found without fitting a pattern itself.
     known = [(k, f"host 10.1.{k}.7 up", 1) for k in range(20, 40)] + [(99, "host 10.1.777.7 up", 1)]
     df = spark.createDataFrame(known, "doc_id long, text string, spans int")
-    assert [s.kind for s in private_data.private_spans(df).where("doc_id = 99").first().added] in (["ip"], [])
+    assert [s.kind for s in private_data.private_spans(df).where("doc_id = 99").first().added] == ["ip"]
     masked = {r.doc_id: r.text for r in private_data.masked(df).collect()}
     assert masked[20] == "host [IP] up" and len(masked) == 21
 
 
+def test_private_data_in_known_contexts(spark):
+    # Phones and keys made up for the test.
+    key = "0123456789abcdef" * 2
+    rows = [f"phone: +1 (555) 010-{k} or later" for k in range(1000, 1030)] + [f'token = "{k}{key}" set' for k in range(30)]
+    odd = ["phone: 555-123-4567", "phone: 555 123 4567 or later", "phone 12", f'TOKEN = "{key.upper()}"', "room 555-123-4567 9", "+1 (555) 010-1000 4000 5000"]
+    df = spark.createDataFrame(list(enumerate(odd + rows)), "doc_id long, text string")
+    added = {r.doc_id: [(s.kind, odd[r.doc_id][s.start:s.end]) for s in r.added]
+             for r in private_data.private_spans(df).where(f"doc_id < {len(odd)}").collect()}
+    assert added == {0: [("phone", "555-123-4567")], 1: [("phone", "555 123 4567")], 2: [], 3: [("secret", key.upper())],
+                     4: [("phone", "555-123-4567")], 5: []}
+
+
 def test_languages(spark):
     def rows(letters, lang, n):
         r = random.Random(lang)
