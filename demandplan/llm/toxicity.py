@@ -161,13 +161,12 @@ def _calibrate(model: ToxicityModel, rows: list[tuple[str, int]], false_alarm: f
     return ToxicityModel(model.ordinary, model.toxic, model.least_gain, tuple(map(float, w)))
 
 
-def training_rows(labelled: DataFrame, per_label: int = 2000, characters: int = 4000) -> list[tuple[str, int]]:
+def training_rows(labelled: DataFrame, per_label: int = 2000) -> list[tuple[str, int]]:
     """A bounded sample to fit on: at most ``per_label`` rows of each label, the first by a hash of the text.
 
-    ``labelled`` has ``text`` and ``toxic``; only ``characters`` from each text
-    are used for fitting (scoring always reads whole texts).
+    ``labelled`` has ``text`` and ``toxic``; texts are kept whole.
     """
-    rows = labelled.select(F.substring("text", 1, characters).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
     found = []
     for label in (0, 1):
         found += (rows.where((F.col("toxic") == label) & F.col("text").isNotNull())

@@ -176,6 +176,11 @@ def test_toxicity(spark):
     assert toxicity.score(toxicity.fit([]), "anything") < 0.5
 
 
+def test_toxicity_is_learned_from_whole_texts(spark):
+    long = "calm words " * 1000 + "grumblefluff"
+    assert toxicity.training_rows(spark.createDataFrame([(long, 1), ("calm", 0), (None, 1)], "text string, toxic int")) == [("calm", 0), (long, 1)]
+
+
 def test_leaks(spark, texts):
     items = [(k, " ".join(prose(100 + k, 30)).capitalize() + ". " + " ".join(prose(200 + k, 6)) + ".") for k in range(40)] + [(77, None), (78, "")]
     docs = [(k, " ".join(prose(300 + k, 200)) + (" " + items[k][1] + " " if k < 5 else "") + " ".join(prose(400 + k, 90))) for k in range(20)]
