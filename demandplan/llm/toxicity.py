@@ -1,12 +1,12 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on toxic
+Two zstandard dictionaries are compared, one for ordinary text and one for toxic
 text. A toxic passage shrinks more with the second than with the first. Every
 text is cut into short windows of whole words; each window's difference in
 compressed length is its evidence, and the evidence per text is turned into a
 score with cut-offs calibrated on the training rows.
 
-The toxic dictionary is trained on what sets toxic text apart (word beginnings
+The toxic dictionary is made of what sets toxic text apart (word beginnings
 and words that toxic rows use several times as often) and carries the ordinary
 dictionary as its tail, so that both price ordinary words alike and only toxic
 wording makes a difference.
@@ -97,17 +97,28 @@ def _beginnings(text: str) -> set[str]:
     return {" " + w[:k] for w in words for k in (4, 5, 6, 7, 8)} | {f" {w} " for w in words if len(w) < 12}
 
 
-def _distinctive(a: Counter, b: Counter, n_toxic: int, n_plain: int, terms: int) -> list[str]:
-    """Beginnings that are significantly likelier in toxic rows, the strongest last; of nested ones the best."""
-    found = []
+def _surprise(n: int, m: int, n_toxic: int, n_plain: int) -> float:
+    """Log-likelihood ratio of ``n`` toxic and ``m`` ordinary rows with a term against equal shares of both."""
+    share = (n + m) / (n_toxic + n_plain)
+    cells = ((n, n_toxic * share), (m, n_plain * share), (n_toxic - n, n_toxic * (1 - share)), (n_plain - m, n_plain * (1 - share)))
+    return 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+
+
+def _distinctive(a: Counter, b: Counter, n_toxic: int, n_plain: int) -> list[str]:
+    """Beginnings that are significantly likelier in toxic rows, the strongest last; of nested ones the best.
+
+    The more beginnings are tried, the more of them stand out by chance, so the
+    evidence asked for grows with the logarithm of their number.
+    """
+    found, least = [], 3 * math.log(max(len(a), 2))
     for x, n in a.items():
         odds = math.log((n + 0.5) * (n_plain + 1) / (n_toxic + 1) / (b[x] + 0.5))
-        z = odds / math.sqrt(1 / (n + 0.5) + 1 / (b[x] + 0.5))
-        if n >= max(3, 0.03 * n_toxic) and odds > 1.2 and z > 3.2:
-            found.append((round(z, 6), len(x), x))
+        surprise = _surprise(n, b[x], n_toxic, n_plain)
+        if odds > 1.2 and surprise > least:
+            found.append((round(surprise, 6), len(x), x))
     chosen: list[str] = []
     for _, _, x in sorted(found, reverse=True):
-        if len(chosen) < terms and not any(x in c or c in x for c in chosen):
+        if not any(x in c or c in x for c in chosen):
             chosen.append(x)
     return chosen[::-1]
 
@@ -125,7 +136,7 @@ def _foils(chosen: list[str], plain: list[str], per_term: int = 12) -> bytes:
     return "".join(w for group in found.values() for w in group).encode("utf-8", "replace")
 
 
-def fit(rows: list[tuple[str, int]], dictionary_bytes: int = 6000, terms: int = 40) -> ToxicityModel:
+def fit(rows: list[tuple[str, int]], dictionary_bytes: int = 6000) -> ToxicityModel:
     """Train both dictionaries and calibrate on (text, label) rows. Without both labels nothing counts as toxic."""
     rows = list(dict.fromkeys(rows))
     toxic = [t for t, y in rows if y == 1 and t]
@@ -136,7 +147,7 @@ def fit(rows: list[tuple[str, int]], dictionary_bytes: int = 6000, terms: int =
     for counts, texts in ((a, toxic), (b, plain)):
         for t in texts:
             counts.update(_beginnings(t))
-    chosen = _distinctive(a, b, len(toxic), len(plain), terms)
+    chosen = _distinctive(a, b, len(toxic), len(plain))
     samples = [w for t in plain for w in windows(t, 4 * WINDOW)]
     try:
         ordinary = zstd.train_dictionary(dictionary_bytes, samples).as_bytes()

@@ -176,6 +176,14 @@ def test_toxicity(spark):
     assert toxicity.score(toxicity.fit([]), "anything") < 0.5
 
 
+def test_rare_toxic_wording_is_learned():
+    r = random.Random(6)
+    rare = ["".join(r.choices("bcdfghjpqvwxyz", k=10)) for _ in range(45)]  # each in 2.2% of the toxic rows
+    rows = [(" ".join([*prose(k, 10), *([rare[k // 2 % 45]] if k % 2 else []), *prose(-k, 10)]), k % 2) for k in range(2000)]
+    model = toxicity.fit(rows)
+    assert all(toxicity.gains(model, f"ka {w} lo").max() >= model.least_gain for w in rare)
+
+
 def test_toxicity_is_learned_from_whole_texts(spark):
     long = "calm words " * 1000 + "grumblefluff"
     assert toxicity.training_rows(spark.createDataFrame([(long, 1), ("calm", 0), (None, 1)], "text string, toxic int")) == [("calm", 0), (long, 1)]
