@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,14 @@ from demandplan.llm import (
     html_text,
     jaccard,
     language,
+    line_dedup,
     packing,
+    prefix_trie,
     private_data,
     simhash,
     token_files,
     toxicity,
+    vector_codes,
 )
 from demandplan.session import fresh_dir
 
@@ -132,3 +136,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.lpad(F.lower(F.hex(edit)), 16, "0").alias("edited_fingerprint"),
                         simhash.likeness(fp, edit).alias("near_edited"), simhash.likeness(fp, after).alias("near_next"),
                         F.size(others).cast("long").alias("n_similar"), others.alias("similar_ids"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with the error of each vector, of each label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_read(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix tree of all conversations, each of which takes over the first turns of the base of its group of five ids."""
+    conv = F.col("conv_id")
+    return prefix_trie.prefix_tree(_read(spark, data_dir, "conversations"), family=conv - F.pmod(conv, F.lit(5)),
+                                   head=F.crc32(conv.cast("string").cast("binary")) % 9)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to earlier documents, and a digest of the text that stays."""
+    documents = _read(spark, data_dir, "documents")
+    kept = line_dedup.with_kept_text(documents, line_dedup.kept_lines(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
