@@ -35,6 +35,7 @@ from demandplan.llm.shipping import ship_package
 from demandplan.session import fresh_dir
 
 WORDS = 5
+BROADCAST_IDS = 4_000_000  # 32 MB
 _SEED = np.random.Generator(np.random.PCG64(20240607))
 _BYTES = _SEED.integers(0, 2**64, 256, np.uint64, endpoint=False)
 _PLACES = _SEED.integers(0, 2**64, WORDS + 1, np.uint64, endpoint=False) | np.uint64(1)
@@ -200,10 +201,17 @@ def _regions(signatures: DataFrame) -> DataFrame:
         "set_id", "n", "pivot", "band", "size")
 
 
-def _with_sets(documents: DataFrame, regions: DataFrame, signatures: DataFrame) -> DataFrame:
-    """A row with the shingle set for each set and region, made again from one document of each set."""
+def _with_sets(documents: DataFrame, regions: DataFrame, signatures: DataFrame, path: str) -> DataFrame:
+    """A row with the shingle set for each set and region, made again from one document of each set.
+
+    While the ids of those documents are few enough to broadcast, other texts
+    are left out before the shuffle; beyond that the join leaves them out.
+    """
     wanted = regions.groupBy("set_id").agg(F.collect_list(F.struct("pivot", "band", "size")).alias("regions"))
-    one = signatures.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id")
+    signatures.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id").write.parquet(path)
+    one = documents.sparkSession.read.parquet(path)
+    if one.count() <= BROADCAST_IDS:
+        documents = documents.join(F.broadcast(one.select("doc_id")), "doc_id", "left_semi")
 
     def remake(batches):
         for batch in batches:
@@ -262,7 +270,7 @@ def near_duplicate_classes(documents: DataFrame, region_limit: int = 1_000_000)
     documents.mapInArrow(_signatures, "doc_id long, n long, set_id long, keys array<long>").write.parquet(f"{base}/sets")
     signatures = spark.read.parquet(f"{base}/sets")
     _regions(signatures).write.parquet(f"{base}/regions")
-    rows = _with_sets(documents, spark.read.parquet(f"{base}/regions"), signatures)
+    rows = _with_sets(documents, spark.read.parquet(f"{base}/regions"), signatures, f"{base}/wanted")
     small = rows.where(F.col("size") <= region_limit).select("set_id", "shingles", "pivot", "band", F.lit("").alias("cut"))
     edges = small.groupBy("pivot", "band", "cut").applyInArrow(_join_groups, "a long, b long")
     if spark.read.parquet(f"{base}/regions").where(F.col("size") > region_limit).limit(1).count():

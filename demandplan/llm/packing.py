@@ -81,9 +81,9 @@ class Packer:
         self.documents: list[tuple[object, int, np.ndarray, int]] = []  # id, tokens before, ids, all tokens
         self.size = 0
 
-    def add(self, doc_id, text: str | None) -> list[tuple]:
-        """Take a document; returns the pieces that are settled."""
-        ids = np.append(encoder(self.tokenizer).encode(text), self.end_id).astype("<u4")
+    def add(self, doc_id, ids: np.ndarray) -> list[tuple]:
+        """Take a document's ids; returns the pieces that are settled."""
+        ids = np.append(ids, self.end_id).astype("<u4")
         self.documents.append((doc_id, 0, ids, len(ids)))
         self.size += len(ids)
         return self.pack() if self.size >= self.block else []
@@ -151,8 +151,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, length: in
     def pack(batches):
         packer = Packer(tokenizer, end_id, length, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                pieces = packer.add(doc_id, text.as_py())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode_all(batch.column(1)), strict=True):
+                pieces = packer.add(doc_id, ids)
                 if pieces:
                     yield rows(pieces)
         yield rows(packer.pack(last=True))

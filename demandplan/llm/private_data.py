@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandplan.llm.shipping import ship_package
@@ -34,7 +34,6 @@ _CANDIDATE = re.compile(r"[^\s0-9]{0,64}[0-9][^\s]*")
 # Numbers written in groups, such as 555 123 4567.
 _GROUPS = re.compile(r"(?<!\S)[+(]{0,2}[0-9][0-9().-]*+(?: \(?[0-9][0-9().-]*+(?![^\s,;:!?\"']))++")
 _HEX = re.compile(r"(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}")
-_BEFORE = re.compile(r"([^\W\d]+)([^\w]{0,5})$")
 _AFTER = re.compile(r"[^\w]{0,5}([^\W\d]+)")
 # Letters and digits that a value needs at least to be taken for personal data by its context.
 LEAST_SIZE = 6
@@ -77,17 +76,29 @@ def base_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _brief(pattern: str) -> str:
+    """A pattern as it is, or a digest of a very long one, so that different patterns stay apart."""
+    return pattern if len(pattern) <= 64 else hashlib.blake2b(pattern.encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 def shape(value: str) -> str:
     """Runs of digits as their length, other runs of letters as ``a``: 10.0.0.1 has the shape 2.1.1.1. Long hexadecimal values are ``hex``."""
     if _HEX.fullmatch(value):
         return "hex"
-    return _RUN.sub(lambda m: str(len(m.group())) if m.group()[0].isdigit() else "a", value)[:80]
+    return _brief(_RUN.sub(lambda m: str(len(m.group())) if m.group()[0].isdigit() else "a", value))
 
 
 def _neighbours(text: str, start: int, end: int) -> tuple[str, str]:
     """The word before a value, with an equals sign if one stands between, and the word after it; empty if there is none."""
-    before, after = _BEFORE.search(text[max(0, start - 40):start]), _AFTER.match(text[end:end + 40])
-    return (before[1].lower()[-24:] + "=" * ("=" in before[2]) if before else "", after[1].lower()[:24] if after else "")
+    at = start
+    while at and start - at <= 5 and not (text[at - 1].isalnum() or text[at - 1] == "_"):
+        at -= 1
+    first = at
+    while first and (text[first - 1] == "_" or text[first - 1].isalnum() and not text[first - 1].isdecimal()):
+        first -= 1
+    after = _AFTER.match(text, end)
+    return (_brief(text[first:at].lower()) + "=" * ("=" in text[at:start]) if first < at and start - at <= 5 else "",
+            _brief(after[1].lower()) if after else "")
 
 
 def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -96,7 +107,7 @@ def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int,
         k = 0
         for m in places:
             inner = _EDGE.search(m.group())
-            if inner is None or inner.end() - inner.start() > 256:
+            if inner is None:
                 continue
             a, b = m.start() + inner.start(), m.start() + inner.end()
             while k < len(used) and used[k][1] <= a:
@@ -137,15 +148,15 @@ _MENTION = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.i
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = [base_spans(t.as_py()) for t in batch.column(1)]
-        seen = [mentions(t.as_py(), s) for t, s in zip(batch.column(1), spans, strict=True)]
+        spans = [base_spans(t.as_py()) for t in batch.column(2)]
+        seen = [mentions(t.as_py(), s) for t, s in zip(batch.column(2), spans, strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in spans], pa.list_(_SPAN)),
-             pa.array(seen, pa.list_(_MENTION))], names=["doc_id", "base", "mentions"])
+            [*batch.columns[:2], pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in x] for x in spans], pa.list_(_SPAN)),
+             pa.array(seen, pa.list_(_MENTION))], names=["doc_id", "text_id", "base", "mentions"])
 
 
 def bootstrap(found: DataFrame, rounds: int = 2, trusted: float = 0.8, support: int = 5) -> DataFrame:
-    """(doc_id, kind, start, end) of the values that high-confidence patterns add to the seeds.
+    """(row, kind, start, end) of the values that high-confidence patterns add to the seeds.
 
     ``found`` has one row per mention. A pattern counts with at least
     ``support`` distinct seeds; its confidence is the share of its instances
@@ -173,40 +184,70 @@ def bootstrap(found: DataFrame, rounds: int = 2, trusted: float = 0.8, support:
                   .drop("best"))
     accepted = belief.where("as is not null").select("instance", "as").distinct()
     return (found.where(f"kind = 'secret' or kind is null and size >= {LEAST_SIZE}").join(accepted, "instance")
-            .select("doc_id", F.coalesce("kind", "as").alias("kind"), "start", "end").distinct())
+            .select("row", F.coalesce("kind", "as").alias("kind"), "start", "end").distinct())
+
+
+def _row() -> Column:
+    """What spans belong to: a document's id with its text, as an id may repeat or be missing."""
+    return F.struct(F.coalesce("doc_id", "text_id").alias("owner"), "text_id")
 
 
 def private_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, base, added) per document: lists of (kind, start, end) in code points, both by start.
+    """(doc_id, text_id, base, added) per row: lists of (kind, start, end) in code points, both by start.
 
-    Every whole ``text`` is searched; null and empty ones have no spans. Rows
-    without a ``doc_id`` keep their base spans and get none added; repeated rows
-    stay repeated. Only values with digits and their neighbouring words are shuffled, never texts.
+    Every whole ``text`` is searched; null and empty ones have no spans.
+    ``text_id`` is a hash that tells apart texts with the same ``doc_id`` or
+    with none. Repeated rows stay repeated. Only values with digits and their
+    neighbouring words are shuffled, never texts.
     """
     spark = ship_package(documents.sparkSession)
     path = fresh_dir(spark, "private")
     span = "struct<kind:string,start:long,end:long"
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .mapInArrow(_find, f"doc_id long, base array<{span}>>, mentions array<{span},shape:string,left:string,right:string,instance:string,size:long>>")
+    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_id(), "text")
+     .mapInArrow(_find, f"doc_id long, text_id long, base array<{span}>>, "
+                        f"mentions array<{span},shape:string,left:string,right:string,instance:string,size:long>>")
      .write.parquet(path))
-    rows = spark.read.parquet(path)
-    added = (bootstrap(rows.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("more")))
-    return rows.select("doc_id", "base").join(added, "doc_id", "left").select(
-        "doc_id", "base", F.transform(F.coalesce("more", F.array()), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("added"))
+    rows = spark.read.parquet(path).withColumn("row", _row())
+    added = (bootstrap(rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*"))
+             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("more")))
+    return rows.select("doc_id", "text_id", "base", "row").join(added, "row", "left").select(
+        "doc_id", "text_id", "base",
+        F.transform(F.coalesce("more", F.array()), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("added"))
+
+
+def text_id() -> Column:
+    """A hash of ``text``."""
+    return F.xxhash64("text").alias("text_id")
+
+
+def masked_text(text: str, spans: list[Span]) -> str:
+    """``text`` with each span replaced by its kind in brackets; of overlapping spans the first and longest counts."""
+    out, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+            at = end
+    return "".join([*out, text[at:]])
 
 
 def masked(documents: DataFrame) -> DataFrame:
-    """``documents`` with each private value in ``text`` replaced by its kind in brackets; all rows are kept."""
-    spans = private_spans(documents).select(
-        F.col("doc_id").alias("_masked_id"), F.concat("base", "added").alias("_masked_spans")).where(
-        "size(_masked_spans) > 0").dropDuplicates(["_masked_id"])
-    joined = documents.join(spans, F.col("doc_id") == F.col("_masked_id"), "left")
-    ordered = F.array_sort("_masked_spans", lambda a, b: F.when(a.start != b.start, (a.start - b.start).cast("int")).otherwise((b.end - a.end).cast("int")))
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
-    replaced = F.aggregate(ordered, start, lambda acc, s: F.when(s.start >= acc.at, F.struct(
-        F.concat(acc.done, F.substring(F.col("text"), (acc.at + 1).cast("int"), (s.start - acc.at).cast("int")),
-                 F.lit("["), F.upper(s.kind), F.lit("]")).alias("done"), s.end.alias("at"))).otherwise(acc))
-    text = F.when(F.col("_masked_spans").isNull(), F.col("text")).otherwise(
-        F.concat(replaced.done, F.substring(F.col("text"), (replaced.at + 1).cast("int"), F.length("text"))))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in documents.columns])
+    """``documents`` with each private value in ``text`` replaced by its kind in brackets.
+
+    All rows and columns are kept, rows without a ``doc_id`` and repeated ids
+    included: every text is masked by its own spans.
+    """
+    spans = private_spans(documents).select(_row().alias("_row"), F.concat("base", "added").alias("_spans")).where(
+        "size(_spans) > 0").dropDuplicates(["_row"])
+    owner = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("owner"), text_id())
+    joined = documents.withColumn("_row", owner).join(spans, "_row", "left").select(*documents.columns, "_spans")
+    names, place = documents.columns, documents.columns.index("text")
+
+    def mask(batches):
+        for batch in batches:
+            texts = [t.as_py() if not s.is_valid else masked_text(t.as_py(), [tuple(x.values()) for x in s.as_py()])
+                     for t, s in zip(batch.column(place), batch.columns[-1], strict=True)]
+            columns = [*batch.columns[:-1]]
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return joined.mapInArrow(mask, documents.schema)

@@ -48,9 +48,8 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
-    labels = _read(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    rows = _read(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.fit(toxicity.training_rows(rows))
+    labels = _read(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(toxicity.training_rows(_read(spark, data_dir, "documents").where(~held_out()), labels))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def encode(batches):
         shard, row = TaskContext.get().partitionId(), 0
         for batch in batches:
-            e = encoder(tokenizer)
-            ids = [np.append(e.encode(t.as_py()), end_id).astype(np.int32) for t in batch.column(1)]
+            ids = [np.append(x, end_id).astype(np.int32) for x in encoder(tokenizer).encode_all(batch.column(1))]
             sizes = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.full(len(ids), shard), pa.int32()),

@@ -172,17 +172,19 @@ def _calibrate(model: ToxicityModel, rows: list[tuple[str, int]], false_alarm: f
     return ToxicityModel(model.ordinary, model.toxic, model.least_gain, tuple(map(float, w)))
 
 
-def training_rows(labelled: DataFrame, per_label: int = 2000) -> list[tuple[str, int]]:
+def training_rows(documents: DataFrame, labels: DataFrame, per_label: int = 2000) -> list[tuple[str, int]]:
     """A bounded sample to fit on: at most ``per_label`` rows of each label, the first by a hash of the text.
 
-    ``labelled`` has ``text`` and ``toxic``; texts are kept whole.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``. Rows are chosen by id and hash alone; only the chosen texts, kept
+    whole, reach the driver.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-    found = []
-    for label in (0, 1):
-        found += (rows.where((F.col("toxic") == label) & F.col("text").isNotNull())
-                  .orderBy(F.xxhash64("text"), "text").limit(per_label).collect())
-    return [(r.text, r.toxic) for r in found]
+    texts = documents.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("place"))
+    keys = texts.select("doc_id", "place").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    first = [keys.where(F.col("toxic") == label).orderBy("place", "doc_id").limit(per_label) for label in (0, 1)]
+    chosen = F.broadcast(first[0].unionByName(first[1]))
+    rows = texts.join(chosen, ["doc_id", "place"]).select("toxic", "place", "text").collect()
+    return [(r.text, r.toxic) for r in sorted(rows)]
 
 
 def toxicity_scores(rows: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -3,21 +3,28 @@
 The word tokenizer folds case, splits a text into runs of letters, single
 digits and runs of symbols, and encodes each piece on its own; no piece spans
 white space. What stands between white space repeats far more often than texts,
-so each such word is encoded once per Python worker and looked up afterwards. Texts with characters outside the plain ranges below, for which
-the split or the case folding could differ, go through the tokenizer itself.
+so each such word is encoded once per Python worker and looked up afterwards,
+once for all its places in a batch. Texts with a character outside the plain
+ranges below, for which the split or the case folding could differ, go through
+the tokenizer itself, and so do all texts if the file has other rules.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_NOT_PLAIN = re.compile("[^\t-\r\x20-\x7e\xc0-įı-ɏЀ-ҁҊ-ӿ‐-‧]|<\\|")
+_PLAIN = re.compile("[!-~\xc0-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u04ff\u2010-\u2027]*")
 _PIECE = re.compile(r"[a-zß-öø-ɏЀ-ҁҊ-ӿ]+|\d|'(?:s|t|re|ve|m|ll|d)|[!-/:-@\[-`{-~×÷‐-‧]+")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SLICE_BYTES = 8 << 20
 
 
 def _byte_symbols() -> list[str]:
@@ -33,11 +40,16 @@ class _Slots(dict):
     def __init__(self, model):
         super().__init__()
         self.model, self.symbols = model, _byte_symbols()
-        self.starts, self.sizes, self.flat = array("q"), array("q"), array("I")
+        self.starts, self.sizes, self.flat, self.odd = array("q"), array("q"), array("I"), array("b")
 
     def __missing__(self, word: str) -> int:
-        pieces = _PIECE.findall(word)
-        if pieces == [word]:
+        small = word.lower()
+        letters = word.isascii() and word.isalpha()
+        pieces = [small] if letters else _PIECE.findall(small)
+        odd = not letters and (not _PLAIN.fullmatch(word) or "<|" in word or sum(map(len, pieces)) < len(small))
+        if odd:
+            ids = []
+        elif pieces == [word]:
             written = word if word.isascii() else "".join([self.symbols[b] for b in word.encode()])
             ids = [t.id for t in self.model.tokenize(written)]
         else:
@@ -45,10 +57,19 @@ class _Slots(dict):
         self.starts.append(len(self.flat))
         self.sizes.append(len(ids))
         self.flat.extend(ids)
+        self.odd.append(odd)
         self[word] = slot = len(self)
         return slot
 
 
+def _splits_into_words(tokenizer) -> bool:
+    rules = json.loads(tokenizer.to_str())
+    splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    steps = [n.get("type") for n in (rules["normalizer"] or {}).get("normalizers", [])]
+    return (steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("pattern") == {"Regex": _SPLIT}
+            and rules["model"].get("end_of_word_suffix") == "</w>" and all(t["content"].startswith("<|") for t in rules["added_tokens"]))
+
+
 class WordEncoder:
     """Encodes texts with one tokenizer file; starts its cache anew after ``cached_words`` words or 8 times as many ids."""
 
@@ -56,26 +77,45 @@ class WordEncoder:
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.by_word = _splits_into_words(self.tokenizer)
         self.cached_words = cached_words
         self.slots = _Slots(self.tokenizer.model)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text (null: none) as unsigned 32-bit integers."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        if _NOT_PLAIN.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = text.lower().split()
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of an Arrow column, looked up together for some megabytes of text at a time."""
+        if not self.by_word:
+            return [self._by_tokenizer(t.as_py()) for t in texts]
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return [ids for a, b in zip(cuts, cuts[1:]) for ids in self._by_word(texts.slice(a, b - a))]
+
+    def _by_tokenizer(self, text: str | None) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
+
+    def _by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        if not len(texts):
+            return []
         if len(self.slots) > self.cached_words or len(self.slots.flat) > 8 * self.cached_words:
             self.slots = _Slots(self.tokenizer.model)
         slots = self.slots
-        at = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
-        if not len(at):
-            return np.zeros(0, np.uint32)
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        at = np.fromiter(map(slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         sizes = np.frombuffer(slots.sizes, np.int64)[at]
         ends = np.cumsum(sizes)
         first = np.repeat(np.frombuffer(slots.starts, np.int64)[at] - ends + sizes, sizes)
-        return np.frombuffer(slots.flat, np.uint32)[first + np.arange(len(first))]
+        flat = np.frombuffer(slots.flat, np.uint32)[first + np.arange(len(first))] if len(first) else np.zeros(0, np.uint32)
+        borders = words.offsets.to_numpy()
+        found = np.split(flat, np.concatenate([[0], ends])[borders[1:-1]])
+        odd = np.flatnonzero(np.frombuffer(slots.odd, np.int8)[at])
+        for k in np.unique(np.searchsorted(borders, odd, "right") - 1):
+            found[k] = self._by_tokenizer(texts[int(k)].as_py())
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,8 +56,9 @@ def brute_force_classes(texts):
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 100])
-def test_near_duplicates_equal_brute_force(documents, texts, limit):
+@pytest.mark.parametrize(("limit", "broadcast"), [(1_000_000, 10), (1_000_000, 0), (100, 10_000)])
+def test_near_duplicates_equal_brute_force(documents, texts, limit, broadcast, monkeypatch):
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", broadcast)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicate_classes(documents, limit).collect()}
     assert got == brute_force_classes(texts)
 
@@ -85,14 +88,31 @@ def test_cached_words_encode_like_the_tokenizer():
         assert e.encode(t).tolist() == e.tokenizer.encode(t, add_special_tokens=False).ids
 
 
+@needs_tokenizer
+def test_every_character_encodes_like_the_tokenizer():
+    e = WordEncoder(TOKENIZER)
+    texts = [f"a{chr(c)}b {chr(c)} X{chr(c)}" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    want = e.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert all(got.tolist() == w.ids for got, w in zip(e.encode_all(pa.array(texts)), want, strict=True))
+
+
+def test_files_with_other_rules_encode_by_the_tokenizer():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR has no byte-level tokenizer")
+    e = WordEncoder(path)
+    for text in ("Two  Words\n", "AZƏRBAYCAN", ""):
+        assert e.encode(text).tolist() == e.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @needs_tokenizer
 def test_token_files_round_trip(spark, documents, texts, scratch_dir):
     path = f"{scratch_dir}/tokens"
     token_files.write_token_files(documents, path, TOKENIZER, 2)
     rows = token_files.token_starts(spark, path).join(token_files.token_checksums(spark, path), ["shard", "row"]).orderBy("doc_id").collect()
-    start, e = 0, WordEncoder(TOKENIZER)
+    start, e = 0, WordEncoder(TOKENIZER).tokenizer
     for r, t in zip(rows, texts, strict=True):
-        ids = np.append(e.encode(t), 2).astype("<u4")
+        ids = np.array([*e.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
@@ -140,6 +160,36 @@ def test_private_data(spark):
     assert masked[20] == "host [IP] up" and len(masked) == 21
 
 
+def test_every_row_is_masked_by_its_own_spans(spark):
+    # Addresses made up for the test.
+    rows = [(1, "nothing private stands in this row at all"), (1, "write to a.b@example.org today"), (None, "or to c@example.org"),
+            (None, "nobody is named here"), (2, "or to c@example.org"), (2, "or to c@example.org"), (3, None), (None, None), (4, "")]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id int, text string, _spans2 string")
+    got = private_data.masked(df)
+    assert got.schema == df.schema
+    want = [(i, t and re.sub(r"[a-c.]+@example.org", "[EMAIL]", t), "x") for i, t in rows]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_masking_takes_linear_time():
+    def seconds(n):
+        text = "a@b.co and " * n
+        start = time.process_time()
+        spans = private_data.base_spans(text)
+        private_data.mentions(text, spans)
+        assert private_data.masked_text(text, spans) == "[EMAIL] and " * n
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(100_000) < 40 * max(seconds(10_000), 0.01)
+
+
+def test_very_long_values_and_words_are_told_apart():
+    long = "x1" * 3000
+    assert [m["end"] - m["start"] for m in private_data.mentions(f"key {long}", [])] == [6000]
+    a, b = (private_data.mentions(f"{'w' * 100}{c} {long}{c}9.", [])[0] for c in "pq")
+    assert a["left"] != b["left"] and private_data.shape("1-2" * 40 + "3") != private_data.shape("1-2" * 40 + "33")
+
+
 def test_private_data_in_known_contexts(spark):
     # Phones and keys made up for the test.
     key = "0123456789abcdef" * 2
@@ -186,7 +236,10 @@ def test_rare_toxic_wording_is_learned():
 
 def test_toxicity_is_learned_from_whole_texts(spark):
     long = "calm words " * 1000 + "grumblefluff"
-    assert toxicity.training_rows(spark.createDataFrame([(long, 1), ("calm", 0), (None, 1)], "text string, toxic int")) == [("calm", 0), (long, 1)]
+    documents = spark.createDataFrame([(1, long), (2, "calm"), (3, None), (4, "no label"), (5, "odd label"), (None, long)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (5, None), (6, 0), (None, 1)], "doc_id long, toxic int")
+    assert toxicity.training_rows(documents, labels) == [("calm", 0), (long, 1)]
+    assert toxicity.training_rows(documents, labels.limit(0)) == []
 
 
 def test_leaks(spark, texts):
