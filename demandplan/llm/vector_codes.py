@@ -21,8 +21,7 @@ from demandplan.llm.shipping import ship_package
 from demandplan.session import fresh_dir
 
 PARTS, ENTRIES, ROUNDS, SCALE = 4, 256, 4, 1024
-_TERMS = 4  # terms added between two eliminations
-_ROWS = 2048  # vectors compared with all entries at a time
+_ROWS = 128  # vectors compared with all entries at a time, few enough for the processor's cache
 
 
 def sequency_transform(size: int) -> np.ndarray:
@@ -46,17 +45,20 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
 
 
 def _search(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    so_far = np.zeros((len(x), len(c)), np.int64)
-    for term in range(min(_TERMS, x.shape[1])):
-        gap = x[:, term, None] - c[None, :, term]
-        so_far += gap * gap
+    first = -(-x.shape[1] // 2)
+    so_far, gap = np.zeros((len(x), len(c)), np.int64), np.empty((len(x), len(c)), np.int64)
+    for term in range(first):
+        np.subtract(x[:, term, None], c[None, :, term], out=gap)
+        np.multiply(gap, gap, out=gap)
+        so_far += gap
     # The whole distance of the entry ahead: whatever exceeds it already is out.
     bound = ((x - c[so_far.argmin(axis=1)]) ** 2).sum(axis=1)
-    row, entry = np.nonzero(so_far <= bound[:, None])
+    row, entry = np.divmod(np.flatnonzero(so_far <= bound[:, None]), len(c))
     distance = so_far[row, entry]
-    for first in range(_TERMS, x.shape[1], _TERMS):
-        terms = slice(first, first + _TERMS)
-        distance = distance + ((x[row, terms] - c[entry, terms]) ** 2).sum(axis=1)
+    while first < x.shape[1]:
+        terms = slice(first, first := first + -(-(x.shape[1] - first) // 2))
+        rest = x[:, terms].take(row, axis=0) - c[:, terms].take(entry, axis=0)
+        distance = distance + np.einsum("ij,ij->i", rest, rest)
         stays = distance <= bound[row]
         row, entry, distance = row[stays], entry[stays], distance[stays]
     starts = np.flatnonzero(np.diff(row, prepend=-1))
