@@ -55,7 +55,17 @@ def week_parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed sales rows from all uploads; rejections and quarantine written beside them."""
     out = out_dir or fresh_dir(spark, "upload_ingest")
-    return uploads.write_ingest(_uploads(spark, data_dir), out)
+    return uploads.write_tables(uploads.ingest_uploads(_uploads(spark, data_dir)), out)
+
+
+def sales_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All uploaded sales files as one typed table with every known column, for features and filters.
+
+    Rejected uploads with their missing columns and quarantined lines with a
+    reason are written beside it.
+    """
+    out = out_dir or fresh_dir(spark, "sales_files")
+    return uploads.write_tables(uploads.ingest_uploads(_uploads(spark, data_dir), uploads.parse_sales), out)
 
 
 def override_log_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

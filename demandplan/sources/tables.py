@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandplan.functions.dates import parse_date
@@ -54,37 +54,39 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Header names are matched ignoring case and become lower snake case. Week
     text must parse as a date in one of the accepted layouts; a non-empty week
-    that does not parse fails the load. Product codes written as whole floats
-    (``7000123.0``) lose the ``.0``.
+    that does not parse fails the load. Other columns are read as in uploaded
+    files (see ``sources.uploads.typed``); unknown ones stay text.
     """
-    raw = spark.read.option("header", True).csv(path)
-    require_columns(raw)
+    from demandplan.sources.uploads import typed
+    raw = require_columns(spark.read.option("header", True).option("escape", '"').csv(path))
     cols = []
     for c in raw.columns:
-        name = c.strip().lower()
-        typ = SALES_TYPES.get(name)
-        v = F.col(f"`{c}`")
+        name, value = c.strip().lower(), F.col(f"`{c}`")
         if name == "week":
-            parsed = parse_date(v)
-            v = F.when(v.isNotNull() & (F.trim(v) != "") & parsed.isNull(),
-                       F.raise_error(F.concat(F.lit("bad week: "), v))).otherwise(parsed)
-        elif name == "product":
-            v = F.regexp_replace(F.trim(v), r"^(\d+)\.0+$", "$1")
-        elif typ in ("double", "int"):
-            v = F.trim(v).try_cast("double")
-            if typ == "int":
-                v = v.cast("int")
-        cols.append(v.alias(name))
+            parsed = parse_date(value)
+            value = F.when(value.isNotNull() & (F.trim(value) != "") & parsed.isNull(),
+                           F.raise_error(F.concat(F.lit("bad week: "), value))).otherwise(parsed)
+        elif name in SALES_TYPES:
+            value = typed(name, value)
+        cols.append(value.alias(name))
     return raw.select(*cols)
 
 
-def write_forecast_csv(wide: DataFrame, path: str, partition_by=None) -> None:
-    """Export a wide forecast as CSV with a header.
+def write_forecast_csv(forecast: DataFrame, path: str, file_key: str, horizon: int = 12) -> None:
+    """One CSV file per value of `file_key`, each in a folder of its own below the new folder `path`.
 
-    Writing one folder per product (``partition_by``) is opt-in because it
-    makes many small files.
+    `forecast` has `file_key`, ``product``, ``step`` (from 1), ``week`` and
+    ``forecast``. A file has a line of headings, ``Product ID`` and its own weeks
+    as dd-MM-yyyy, and then a line per product.
     """
-    writer = wide.write.mode("overwrite").option("header", True)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    steps = [str(k) for k in range(1, horizon + 1)]
+
+    def wide(value: Column) -> list[Column]:
+        return [F.max(F.when(F.col("step") == int(k), value)).cast("string").alias(k) for k in steps]
+
+    headings = forecast.groupBy(file_key).agg(*wide(F.date_format("week", "dd-MM-yyyy"))).select(
+        file_key, F.lit(0).alias("_line"), F.lit("Product ID").alias("product"), *steps)
+    lines = forecast.groupBy(file_key, "product").agg(*wide(F.col("forecast"))).select(file_key, F.lit(1).alias("_line"), "product", *steps)
+    (headings.unionByName(lines).repartition(file_key).sortWithinPartitions(file_key, "_line", "product").drop("_line")
+     .write.partitionBy(file_key).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"').csv(path))

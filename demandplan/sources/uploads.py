@@ -9,13 +9,18 @@ lack a required column never reach the row parser.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandplan.functions.dates import monday, parse_date
 from demandplan.functions.text import strip
+from demandplan.sources.tables import SALES_TYPES
 
 REQUIRED = ("WEEK", "UNITS", "SALES")
+UPLOAD_COLUMNS = ("week", "store", "store_type", "product", "category", "manufacturer", "brand", "subcategory", "size",
+                  "units", "sales", "base_price", "price", "inventory", "visits", "display", "feature")
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _LARGEST = 1.7976931348623157e308
 # Stands for a separating comma while a line is split: a code point that no text uses.
@@ -60,13 +65,26 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, F.get("fields", pos.cast("int") - 1))
 
 
-def parse_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
-    """Data lines of valid uploads, parsed, with a rejection reason or NULL.
+def typed(name: str, text: Column) -> Column:
+    """A known sales column's value from its text.
+
+    Text is trimmed and NULL if empty; a product code written as ``7000123.0``
+    loses the ``.0``. Numbers may have thousands commas; what is no finite
+    number is NULL, and so is a promotion flag that is no whole number.
+    """
+    if name == "product":
+        return F.regexp_replace(strip(text), r"^(\d+)\.0+$", "$1")
+    if SALES_TYPES[name] == "string":
+        return F.when(strip(text) != "", strip(text))
+    number = finite_number(F.regexp_replace(text, ",", ""))
+    return number if SALES_TYPES[name] == "double" else F.when(number % 1 == 0, number.try_cast("int"))
+
+
+def read_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Data lines of valid uploads, split into fields, with week, units and a rejection reason or NULL.
 
     Empty lines are skipped. A row is kept when it has as many fields as the
-    header, its week parses as ``yyyy-MM-dd`` and its units are a finite
-    number. Week moves to its Monday; product is trimmed and a whole number
-    written with ``.0`` loses it; sales drop thousands commas.
+    header, its week parses as ``yyyy-MM-dd`` and its units are a finite number.
     """
     valid = heads.filter("valid").select("upload_id", "names")
     data = (lines.filter(F.col("line_no") > 0)
@@ -77,37 +95,48 @@ def parse_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
     week_text = strip(_field("WEEK"))
     week = F.when(week_text.rlike(r"^\d{4}-\d{2}-\d{2}$"), parse_date(week_text, ("yyyy-MM-dd",)))
     units = finite_number(_field("UNITS"))
-    sales = finite_number(F.regexp_replace(_field("SALES"), ",", ""))
-    product = F.regexp_replace(strip(_field("PRODUCT")), r"^(\d+)\.0+$", "$1")
     reason = (F.when(F.size("fields") != F.size("names"), "field_count")
               .when(week.isNull(), "bad_week")
               .when(units.isNull(), "bad_units"))
-    return data.select("upload_id", "line_no", "line", reason.alias("reason"),
-                       monday(week).alias("week"), product.alias("product"),
-                       units.alias("units"), sales.alias("sales"))
+    return data.select("upload_id", "line_no", "line", "names", "fields", week.alias("week"), units.alias("units"),
+                       reason.alias("reason"))
+
+
+def parse_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Weekly sales rows of the data lines, each with its line and a rejection reason or NULL; weeks move to their Monday."""
+    return read_lines(lines, heads).select(
+        "upload_id", "line_no", "line", "reason", monday("week").alias("week"), typed("product", _field("PRODUCT")).alias("product"),
+        "units", typed("sales", _field("SALES")).alias("sales"))
+
+
+def parse_sales(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Like ``parse_rows``, with all known sales columns and weeks as written.
+
+    Columns are found by header name; one that a header lacks is NULL, of
+    repeated ones the first counts, and unknown ones are ignored.
+    """
+    known = [F.col(c) if c in ("week", "units") else typed(c, _field(c.upper())).alias(c) for c in UPLOAD_COLUMNS]
+    return read_lines(lines, heads).select("upload_id", "line_no", "line", "reason", *known)
 
 
-def ingest_uploads(lines: DataFrame) -> dict[str, DataFrame]:
+def ingest_uploads(lines: DataFrame, parse: Callable[[DataFrame, DataFrame], DataFrame] = parse_rows) -> dict[str, DataFrame]:
     """Sales rows, rejected uploads and quarantined lines of a set of uploads.
 
-    Returns lazy tables ``sales`` (upload_id, line_no, week, product, units,
-    sales), ``rejected`` (upload_id, missing) and ``quarantine``
+    Returns lazy tables ``sales`` (upload_id, line_no and the columns of
+    `parse`), ``rejected`` (upload_id, missing) and ``quarantine``
     (upload_id, line_no, line, reason).
     """
     heads = headers(lines)
-    rows = parse_rows(lines, heads)
+    rows = parse(lines, heads)
     return {
-        "sales": rows.filter(F.col("reason").isNull()).select(
-            "upload_id", "line_no", "week", "product", "units", "sales"),
+        "sales": rows.filter(F.col("reason").isNull()).drop("line", "reason"),
         "rejected": heads.filter(~F.col("valid")).select("upload_id", "missing"),
         "quarantine": rows.filter(F.col("reason").isNotNull()).select("upload_id", "line_no", "line", "reason"),
     }
 
 
-def write_ingest(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Ingest uploads and write the three tables below `out_dir`; returns the sales table."""
-    spark = lines.sparkSession
-    parts = ingest_uploads(lines)
+def write_tables(parts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the tables of a set of uploads to new folders below `out_dir`; returns the sales table."""
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return spark.read.parquet(f"{out_dir}/sales")
+        df.write.parquet(f"{out_dir}/{name}")
+    return parts["sales"].sparkSession.read.parquet(f"{out_dir}/sales")
