@@ -192,7 +192,8 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], str],
     instead of failing the job. The result holds every distinct request with
     its reply and ``source`` (``cache`` or ``model``). Because calls have side
     effects, callers should write the result once and read it back rather
-    than run this plan twice.
+    than run this plan twice. A task that is run again repeats its calls unless
+    `client` records them (see ``functions.recorded_calls``).
     """
     req = prompts.select("model", "prompt").distinct()
     if cache is not None:
@@ -220,7 +221,7 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], str],
                     errors.append(None)
                 except Exception as exc:  # the error text is kept as data
                     responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    errors.append(str(exc) or type(exc).__name__)
             yield pd.DataFrame({"model": pdf["model"], "prompt": pdf["prompt"], "response": responses,
                                 "error": errors, "source": "model"})
 

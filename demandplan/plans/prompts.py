@@ -8,12 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandplan.functions.recorded_calls import RecordedCalls
 from demandplan.functions.text import ordered_lines
 from demandplan.operators import inventory, reports, text
 from demandplan.plans import inputs
 from demandplan.session import materialize
 from demandplan.sources import tables
-from demandplan.streaming.state import VersionedTable, new_run_id
+from demandplan.streaming.state import new_run_id
 
 
 def forecast_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,25 +65,30 @@ def question_answer_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
         "question_id", "question", "n_products", prompt.alias("prompt"))
 
 
+def answered_prompts(prompts: DataFrame, client: Callable[[str, str], str], store_dir: str) -> DataFrame:
+    """(model, prompt, reply, error) for each distinct model and prompt, sent to `client` once.
+
+    Every reply is recorded in `store_dir` as it arrives. A task that fails
+    half-way, or a job that is stopped and started again with the same
+    `store_dir`, sends only prompts without a recorded reply. A failed call
+    leaves its message in ``error`` and is sent again by the next run.
+    """
+    run = new_run_id()
+    recorded = RecordedCalls(client, f"{store_dir}/calls", run)
+    text.complete_prompts(prompts, recorded).select(
+        "model", "prompt", F.col("response").alias("reply"), "error").write.parquet(f"{store_dir}/runs/{run}")
+    return prompts.sparkSession.read.parquet(f"{store_dir}/runs/{run}")
+
+
 def question_answer_batch(questions: DataFrame, client: Callable[[str, str], str], model: str,
                           store_dir: str) -> DataFrame:
-    """Answers to all questions, stored by prompt in `store_dir`.
+    """Answers to all questions, stored by prompt in `store_dir` (see ``answered_prompts``).
 
-    Each distinct prompt without a stored answer is sent once; questions with
-    equal prompts share the reply. A failed call leaves its message in ``error``
-    and is tried again by the next run with the same `store_dir`.
+    Questions with equal prompts share the reply.
     """
-    spark = questions.sparkSession
-    store = VersionedTable(spark, f"{store_dir}/answers")
-    known = store.current()
     asks = questions.withColumn("model", F.lit(model))
-    run = f"{store_dir}/runs/{new_run_id()}"
-    text.complete_prompts(asks, client, known).write.parquet(run)  # calls are made once, here
-    replies = spark.read.parquet(run)
-    fresh = replies.filter("source = 'model' and error is null").select("model", "prompt", "response")
-    store.commit(fresh if known is None else known.unionByName(fresh))
-    return asks.join(replies, ["model", "prompt"]).select(
-        "question_id", "question", "n_products", "prompt", F.col("response").alias("answer"), "error")
+    return asks.join(answered_prompts(asks, client, store_dir), ["model", "prompt"]).select(
+        "question_id", "question", "n_products", "prompt", F.col("reply").alias("answer"), "error")
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
