@@ -11,7 +11,6 @@ from demandplan.operators import prepare
 from demandplan.session import fresh_dir
 from demandplan.sources import tables, uploads
 from demandplan.streaming import merges, weekly_sales
-from demandplan.streaming.state import VersionedTable
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +69,14 @@ def sales_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def override_log_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The current-overrides table after upserting the planner edit log."""
-    table = VersionedTable(spark, table_dir or fresh_dir(spark, "current_overrides"))
+    table = merges.overrides_table(spark, table_dir or fresh_dir(spark, "current_overrides"))
     log = tables.read_table(spark, data_dir, tables.PLAN_OVERRIDES)
     return merges.merge_overrides(table, log)
 
 
 def supply_settings_current(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The current-settings table after upserting all settings versions, defaults filled."""
-    table = VersionedTable(spark, table_dir or fresh_dir(spark, "current_settings"))
+    table = merges.settings_table(spark, table_dir or fresh_dir(spark, "current_settings"))
     merges.merge_settings(table, tables.read_table(spark, data_dir, tables.SUPPLY_SETTINGS))
     return merges.current_settings_table(table).select(
         "product", "lead_time_weeks", "safety_pct", "safety_qty", "opening_stock", "updated_at")
@@ -85,9 +84,8 @@ def supply_settings_current(spark: SparkSession, data_dir: str, table_dir: str |
 
 def reply_cache_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The reply cache (one reply per model and prompt) after upserting stored replies."""
-    base = table_dir or fresh_dir(spark, "reply_cache")
-    cache, seen = VersionedTable(spark, f"{base}/cache"), VersionedTable(spark, f"{base}/seen")
-    out = merges.merge_replies(cache, seen, tables.read_table(spark, data_dir, tables.LLM_REPLIES))
+    cache = merges.ReplyCache(spark, table_dir or fresh_dir(spark, "reply_cache"))
+    out = cache.merge(tables.read_table(spark, data_dir, tables.LLM_REPLIES))
     return out.select("model", "prompt", "reply_id", "product", "response", "created_at", "n_replies")
 
 

@@ -3,22 +3,25 @@
 Lines are read with Structured Streaming in any order of arrival. A line
 counts once per id. It is late, and ignored, when it arrives more than 28 days
 after its week ended; that rule depends only on the line itself, so it is a
-plain filter. Each micro-batch drops repeats within itself and lines that an
-earlier batch counted; counted lines are kept by week, so that only the weeks
-of the batch are looked up. A batch writes its lines and weekly partial sums to
-folders named by its id: replaying it after a restart overwrites the same
-folders, so nothing is lost or counted twice. Readers sum the partials.
+plain filter. Ids counted so far are the stream's state, kept in RocksDB on the
+executors: a micro-batch looks up its own ids only, however long the stream has
+run, and checkpoints just its changes. A batch writes weekly partial sums to a
+new folder; of a batch that was run again after a stop one folder counts, so
+nothing is lost or counted twice. Readers sum the partials.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandplan.functions.dates import monday
-from demandplan.streaming.state import VersionedTable, list_dirs
 from demandplan.operators.diagnostics import LATE_AFTER_DAYS, is_late
+from demandplan.streaming.state import VersionedTable, exists, list_dirs, new_run_id
 
 
 def on_time_lines(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -27,30 +30,54 @@ def on_time_lines(lines: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> D
     return snapped.filter(~is_late("week", "loaded_at", late_after_days))
 
 
+ID_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def start_weekly_sales(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream; counted lines go to `out_dir`/lines and partial weekly sums to `out_dir`/partials."""
+    """Start the stream; partial weekly sums go to `out_dir`/partials.
+
+    The state is cut into as many parts as the session has shuffle partitions
+    when the stream first starts.
+    """
     counted = on_time_lines(lines.select("line_id", "week", "product", "units", "sales", "loaded_at")).drop("loaded_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(["line_id"])
-        earlier = [n for n in list_dirs(spark, f"{out_dir}/lines") if n.startswith("batch=") and int(n[6:]) < batch_id]
-        if earlier:
-            weeks = [r.week for r in batch.select("week").distinct().collect()]  # bounded by the calendar
-            known = (spark.read.parquet(f"{out_dir}/lines").where(F.col("batch") < batch_id)
-                     .where(F.col("monday").isin(weeks)).select("line_id"))
-            new = new.join(known, ["line_id"], "left_anti")
-        path = f"{out_dir}/lines/batch={batch_id}"
-        new.withColumn("monday", F.col("week")).hint("rebalance", "week").write.mode("overwrite").partitionBy("monday").parquet(path)
-        part = spark.read.schema(new.schema).parquet(path).groupBy("product", "week").agg(
+        part = batch.groupBy("product", "week").agg(
             F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"),
             F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
             F.count(F.lit(1)).alias("n_lines"))
-        part.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
+        part.write.parquet(f"{out_dir}/partials/batch={batch_id}/{new_run_id()}")
 
-    writer = counted.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = counted.dropDuplicates(["line_id"]).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with(lines.sparkSession, ID_STATE, writer.start)
+
+
+def start_with(spark: SparkSession, settings: dict[str, str], start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream under `settings`; the session's own settings are as before afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _partials(spark: SparkSession, out_dir: str, after: int) -> tuple[int, DataFrame | None]:
+    """The newest finished batch, and the partial sums of those after `after`."""
+    found = {}
+    for name in list_dirs(spark, f"{out_dir}/partials"):
+        batch = int(name.split("=")[1])
+        runs = [r for r in list_dirs(spark, f"{out_dir}/partials/{name}") if exists(spark, f"{out_dir}/partials/{name}/{r}/_SUCCESS")
+                ] if batch > after else []
+        if runs:
+            found[batch] = f"{out_dir}/partials/{name}/{runs[0]}"
+    return max(found, default=after), spark.read.parquet(*found.values()) if found else None
 
 
 def _sum_partials(df: DataFrame) -> DataFrame:
@@ -77,13 +104,10 @@ def compact_weekly_sales(spark: SparkSession, out_dir: str) -> int:
     long-running stream is read from one table plus a few recent batches.
     Returns the last batch covered.
     """
-    batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, f"{out_dir}/partials") if n.startswith("batch=")]
     cur, upto = _compacted(spark, out_dir)
-    newest = max(batches, default=-1)
-    if newest <= upto:
+    newest, parts = _partials(spark, out_dir, upto)
+    if parts is None:
         return upto
-    parts = spark.read.parquet(f"{out_dir}/partials").filter(
-        (F.col("batch") > upto) & (F.col("batch") <= newest)).drop("batch")
     both = parts if cur is None else cur.unionByName(parts)
     VersionedTable(spark, f"{out_dir}/compacted").commit(
         _sum_partials(both).withColumn("upto_batch", F.lit(newest)))
@@ -93,5 +117,7 @@ def compact_weekly_sales(spark: SparkSession, out_dir: str) -> int:
 def read_weekly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The weekly table: the compacted sums plus the partial sums of later batches."""
     cur, upto = _compacted(spark, out_dir)
-    parts = spark.read.parquet(f"{out_dir}/partials").filter(F.col("batch") > upto).drop("batch")
-    return _sum_partials(parts if cur is None else cur.unionByName(parts))
+    tables = [df for df in (cur, _partials(spark, out_dir, upto)[1]) if df is not None]
+    if not tables:
+        return spark.createDataFrame([], "product string, week date, units double, sales double, n_lines long")
+    return _sum_partials(reduce(DataFrame.unionByName, tables))
