@@ -262,6 +262,21 @@ def test_pages(spark):
     assert got == {1: "A & B\none two\nthree", 2: "first", 3: "second", 4: "", 5: "", 6: "Shop name\nthird\nAll about us"}
 
 
+def test_breaks_cells_and_whole_class_names():
+    def text(page):
+        return "\n".join(t for _, t in html_text.lines(page))
+    assert text("<p>one<br>two</p><table><tr><td>a</td><td>b</td></tr></table>") == "one two\na\nb"
+    assert text("<div class='share-price'>up 3%</div><p class='related-work'>cited</p>") == "up 3%\ncited"
+    assert text("<div class='share-buttons big'>tell all</div><div id=site-footer>c</div><div class='x menu'>m</div>left") == "left"
+
+
+def test_copied_pages_lose_what_they_share_with_other_pages(spark):
+    plain = "<div>Shop name</div><div>{}</div><div>All about us</div>"
+    pages = [(k, f"http://h/a/{k}", plain.format("copied" if 2 <= k < 9 else f"page {k}")) for k in range(12)]
+    got = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {k: "copied" if 2 <= k < 9 else f"page {k}" for k in range(12)}
+
+
 def test_licenses(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c.txt", "nothing here"), ("a/d.txt", "words\nLicensed under the Apache License, Version 2.0.\nmore"),
              ("x/y.txt", None), ("x/z.txt", "this is with or without licence"), (None, "Released under the MIT License.")]
