@@ -131,3 +131,35 @@ def forecast_detail(adjusted: DataFrame, keys: Sequence[str] = ("product",)) ->
         F.bround("forecast", 0).alias("base"),
         F.bround("safety_pct_adj", 0).alias("safety"),
         F.bround("adjusted_forecast", 0).alias("final"))
+
+
+def order_plan(series: DataFrame, start: dt.date, horizon: int = 12, service: float = 1.65) -> DataFrame:
+    """Weekly orders that keep each series' stock above its lead time's demand and a safety stock.
+
+    `series` has one row per series with ``demand`` (per week), ``sd`` (of weekly
+    demand), ``lead_time_weeks`` and ``opening`` (stock); other columns are kept.
+    Every week orders up to demand * (L + 1) + `service` * sd * sqrt(L), in whole
+    units and counting what is under way; an order arrives L weeks later. Adds
+    ``week``, ``ordered``, ``received`` and ``closing_stock``.
+    """
+    lead = F.greatest("lead_time_weeks", F.lit(0))
+    target = F.col("demand") * (lead + 1) + service * F.col("sd") * F.sqrt(F.greatest(lead, F.lit(1)))
+    none = F.array().cast("array<double>")
+
+    def next_week(so_far, _):
+        # Stock and open orders together fall by the demand and rise by each order, whenever it arrives.
+        ordered = F.greatest(F.ceil(target - so_far.position - 1e-6).cast("double"), F.lit(0.0))
+        return F.struct((so_far.position + ordered - F.col("demand")).alias("position"),
+                        F.concat(so_far.orders, F.array(ordered)).alias("orders"))
+
+    orders = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.struct(F.col("opening").cast("double").alias("position"), none.alias("orders")),
+                         next_week, lambda end: end.orders)
+    arrived = F.greatest(F.col("_k") + 1 - lead, F.lit(0)).cast("int")  # orders that have arrived by the end of the week
+    return (series.withColumn("_orders", orders)
+            .select("*", F.posexplode("_orders").alias("_k", "ordered"))
+            .withColumns({
+                "week": add_weeks(F.lit(start), F.col("_k")),
+                "received": F.when(arrived > 0, F.get("_orders", arrived - 1)).otherwise(0.0),
+                "closing_stock": F.col("opening") - F.col("demand") * (F.col("_k") + 1) + F.aggregate(
+                    F.slice("_orders", F.lit(1), arrived), F.lit(0.0), lambda a, b: a + b)})
+            .drop("_orders", "_k"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandplan.operators import features, inventory, models, reports, supply
@@ -130,6 +130,26 @@ def store_product_plan(spark: SparkSession, data_dir: str, horizon: int = inputs
         *STORE_SERIES, "week", "base_demand", "inventory", "lead_time_weeks")
 
 
+def replenishment_orders(spark: SparkSession, data_dir: str, horizon: int = inputs.HORIZON) -> DataFrame:
+    """Weekly orders of each store per product, from its recent demand and how much that varies.
+
+    Demand is the mean of the pair's last 4 weekly totals. A pair opens with its
+    last recorded inventory, else 5, and has nothing on order.
+    """
+    lines = inputs.sales_lines(spark, data_dir, ("line_id", "week", "store", "product", "units", "inventory"))
+    weekly = lines.groupBy(*STORE_SERIES, "week").agg(
+        F.sum(F.coalesce("units", F.lit(0.0))).alias("units"), F.sum("inventory").alias("recorded"))
+    back = F.row_number().over(Window.partitionBy(*STORE_SERIES).orderBy(F.col("week").desc()))
+    pairs = weekly.withColumn("_back", back).groupBy(*STORE_SERIES).agg(
+        F.greatest(F.avg(F.when(F.col("_back") <= 4, F.col("units"))), F.lit(0.0)).alias("demand"),
+        F.coalesce(F.stddev_samp("units"), F.lit(0.0)).alias("sd"),
+        F.coalesce(F.max_by("recorded", F.when(F.col("recorded").isNotNull(), F.col("week"))),
+                   F.lit(supply.SETTING_DEFAULTS["opening_stock"])).alias("opening"))
+    known = supply.with_settings(pairs, inputs.settings(spark, data_dir).select("product", "lead_time_weeks"))
+    return supply.order_plan(known, inputs.PLANNING_START, horizon).select(
+        *STORE_SERIES, "week", "demand", "ordered", "received", "closing_stock")
+
+
 def _store_grid(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
     """Plan grid per store and product with each pair's last recorded inventory."""
     keys = STORE_SERIES

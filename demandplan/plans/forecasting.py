@@ -262,3 +262,27 @@ def lag_feature_forecast(spark: SparkSession, data_dir: str, n_trees: int = mode
     fitted = models.forecast_by_series(known.filter("role <> 'valid'"), keys, feats, "value", method=MODELS, n_trees=n_trees)
     return fitted.filter("role = 'future'").select(
         *keys, "step", "week", *[F.greatest(f"{m}_forecast", F.lit(0.0)).alias(f"{m}_forecast") for m in MODELS])
+
+
+DISCOUNTS = (0, 5, 10, 15, 20, 25, 30)
+
+
+def promotion_planner(spark: SparkSession, data_dir: str, discounts: Sequence[int] = DISCOUNTS) -> DataFrame:
+    """Units and sales value of each product over the planning weeks at every discount, and which one earns most.
+
+    The product's own linear model forecasts the weeks with the reduced price;
+    any discount is displayed and featured. Ties go to the lower discount.
+    """
+    known = history_and_future(weekly_rows(spark, data_dir), anchor=F.lit(BEFORE_PLANNING))
+    price = F.col("base_price") * (1 - F.col("discount") / 100)
+    shown = (F.col("discount") > 0).cast("int")
+    offers = known.filter("role = 'future'").withColumn("discount", F.explode(F.array(*[F.lit(d) for d in discounts])))
+    offers = offers.withColumns({"price": price, "display": shown, "feature": shown, "step": F.col("discount")})
+    offers = offers.withColumn("price_ratio", features.price_ratio_column())
+    fitted = models.forecast_by_series(known.filter("role = 'train'").unionByName(offers.drop("discount")), ["product"], UNIT_FEATURES, "units")
+    units = fitted.filter("role = 'future'").groupBy("product", F.col("step").alias("discount")).agg(
+        F.sum(F.greatest("forecast", F.lit(0.0))).alias("units"))
+    prices = offers.groupBy("product", "discount").agg(F.max("price").alias("price"))
+    ranked = Window.partitionBy("product").orderBy(F.col("sales_value").desc(), "discount")
+    return (units.join(prices, ["product", "discount"]).withColumn("sales_value", F.col("units") * F.col("price"))
+            .select("product", "discount", "price", "units", "sales_value", (F.row_number().over(ranked) == 1).alias("best")))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from demandplan.plans import features, forecasting, planning, prompts, quality
+from demandplan.plans import end_to_end, features, forecasting, planning, prompts, quality
 
 SUMS, MEANS, FLAGS = ["units", "inventory", "visits"], ["price", "base_price"], ["display", "feature"]
 FEATURES = ["price", "base_price", "inventory", "visits", "display", "feature", "week_number", "month", "quarter", "price_ratio"]
@@ -162,3 +162,46 @@ def test_commentary_prompts_hold_every_product_once(spark, sf001, weekly):
     for product in own:
         holding = [r for r in joined if f"{product}\n" in r.prompt]
         assert len(holding) == 1 and holding[0].category == master.get(product, "Unknown"), product
+
+
+def test_promotion_planner(spark, sf001, weekly, complete):
+    rows = []
+    mondays = [dt.date(2024, 12, 30) + dt.timedelta(days=7 * k) for k in range(12)]
+    for product, g in complete.groupby("product"):
+        train, last = g[g["is_train"]], g.iloc[-1]
+        model = least_squares(train[FEATURES].to_numpy(float), train["units"].to_numpy(float))
+        for d in (0, 5, 10, 15, 20, 25, 30):
+            price = last["base_price"] * (1 - d / 100)
+            new = with_calendar(pd.DataFrame([last.to_dict() | {"price": price, "display": int(d > 0), "feature": int(d > 0), "week": w,
+                                              "price_ratio": price / last["base_price"] if last["base_price"] else 1.0} for w in mondays]))
+            units = np.maximum(0, model(new[FEATURES].to_numpy(float))).sum()
+            rows.append((product, d, price, units, units * price))
+    want = pd.DataFrame(rows, columns=["product", "discount", "price", "units", "sales_value"])
+    got = forecasting.promotion_planner(spark, sf001)
+    same(got.drop("best"), want, ["product", "discount"], rtol=1e-4, atol=1e-2)
+    for _, g in got.toPandas().groupby("product"):
+        assert g["best"].sum() == 1 and g.loc[g["best"], "discount"].item() == g.sort_values(["sales_value", "discount"], ascending=[False, True])["discount"].iloc[0]
+
+
+def test_replenishment_orders(spark, sf001):
+    raw = pd.read_parquet(os.path.join(sf001, "store_week_sales.parquet")).drop_duplicates("line_id").dropna(subset=["week"])
+    week = pd.to_datetime(raw["week"])
+    raw["week"] = week - pd.to_timedelta(week.dt.weekday, unit="D")
+    settings = pd.read_parquet(os.path.join(sf001, "supply_settings.parquet")).sort_values("updated_at").groupby("product").tail(1)
+    lead = settings.set_index("product")["lead_time_weeks"].fillna(0).astype(int).to_dict()
+    rows = []
+    for (store, product), g in raw.groupby(["store", "product"]):
+        totals = g.groupby("week")["units"].sum()
+        recorded = g.dropna(subset=["inventory"]).groupby("week")["inventory"].sum()
+        demand, sd = max(0.0, totals.tail(4).mean()), totals.std(ddof=1) if len(totals) > 1 else 0.0
+        wait = max(lead.get(product, 0), 0)
+        stock, orders = recorded.iloc[-1] if len(recorded) else 5.0, []
+        for k in range(12):
+            target = demand * (wait + 1) + 1.65 * sd * np.sqrt(max(wait, 1))
+            under_way = sum(orders[max(0, k - wait):])
+            orders.append(max(0.0, np.ceil(target - stock - under_way - 1e-6)))
+            received = orders[k - wait] if k >= wait else 0.0
+            stock = stock + received - demand
+            rows.append((store, product, dt.date(2024, 12, 30) + dt.timedelta(days=7 * k), demand, orders[-1], received, stock))
+    want = pd.DataFrame(rows, columns=["store", "product", "week", "demand", "ordered", "received", "closing_stock"])
+    same(end_to_end.replenishment_orders(spark, sf001), want, ["store", "product", "week"], atol=1e-6)
