@@ -164,3 +164,60 @@ def forecast_by_series(rows: DataFrame, keys: Sequence[str], features: Sequence[
     # partition count is never coalesced, and it already clusters by series.
     n = compute_partitions(src.sparkSession)
     return src.repartition(n, *keys).groupBy(*keys).applyInPandas(fit_one, schema)
+
+
+SEASON = 52  # weeks
+ALPHAS, BETAS, GAMMAS = (0.1, 0.3, 0.5, 0.7, 0.9), (0.0, 0.1, 0.3), (None, 0.1, 0.3, 0.5)
+
+
+def smooth(y: np.ndarray, horizon: int) -> tuple[float, float, float | None, np.ndarray]:
+    """Exponential smoothing of at least two seasons: the best alpha, beta and gamma, and the forecast.
+
+    All settings run side by side, an array element each. The one with the least
+    squared one-step error after the first season wins; without a gamma there is
+    no season. Ties go to the earliest gamma, then alpha, then beta.
+    """
+    settings = [(a, b, g) for g in GAMMAS for a in ALPHAS for b in BETAS]
+    alpha, beta, gamma = (np.array([x[k] or 0.0 for x in settings]) for k in range(3))
+    seasonal = np.array([g is not None for _, _, g in settings], float)
+    first = y[:SEASON].mean()
+    level = np.full(len(settings), first)
+    trend = np.full(len(settings), (y[SEASON:2 * SEASON].mean() - first) / SEASON)
+    season = [seasonal * (v - first) for v in y[:SEASON]]
+    error = np.zeros(len(settings))
+    for t in range(SEASON, len(y)):
+        past = season[t - SEASON]
+        error += (y[t] - level - trend - past) ** 2
+        new = alpha * (y[t] - past) + (1 - alpha) * (level + trend)
+        trend = beta * (new - level) + (1 - beta) * trend
+        level = new
+        season.append(seasonal * (gamma * (y[t] - level) + (1 - gamma) * past))
+    k = int(error.argmin())
+    steps = np.arange(1, horizon + 1)
+    ahead = np.array([season[len(y) - SEASON + h - 1][k] for h in steps])
+    return *settings[k], np.maximum(0.0, level[k] + steps * trend[k] + ahead)
+
+
+def smoothing_forecast(dense: DataFrame, keys: Sequence[str] = ("product",), target: str = "units", horizon: int = 12) -> DataFrame:
+    """Forecast each gap-filled weekly series by exponential smoothing tuned on the series itself.
+
+    Returns keys, step, week, alpha, beta, gamma (NULL without a season) and
+    forecast. Series of fewer than two years give no rows.
+    """
+    keys = list(keys)
+    src = dense.select(*keys, "week", F.col(target).cast("double").alias("y"))
+    schema = T.StructType([*src.select(*keys).schema.fields, T.StructField("step", T.IntegerType()), T.StructField("week", T.DateType()),
+                           *[T.StructField(c, T.DoubleType()) for c in ("alpha", "beta", "gamma", "forecast")]])
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < 2 * SEASON:
+            return pd.DataFrame(columns=schema.names)
+        pdf = pdf.sort_values("week")
+        alpha, beta, gamma, forecast = smooth(pdf["y"].to_numpy(), horizon)
+        last = pd.Timestamp(pdf["week"].iloc[-1])
+        return pd.DataFrame({**{k: pdf[k].iloc[0] for k in keys}, "step": range(1, horizon + 1),
+                             "week": [(last + pd.Timedelta(days=7 * h)).date() for h in range(1, horizon + 1)],
+                             "alpha": alpha, "beta": beta, "gamma": np.nan if gamma is None else gamma, "forecast": forecast})
+
+    out = src.repartition(compute_partitions(src.sparkSession), *keys).groupBy(*keys).applyInPandas(one, schema)
+    return out.withColumn("gamma", F.nanvl("gamma", F.lit(None).cast("double")))

@@ -286,3 +286,8 @@ def promotion_planner(spark: SparkSession, data_dir: str, discounts: Sequence[in
     ranked = Window.partitionBy("product").orderBy(F.col("sales_value").desc(), "discount")
     return (units.join(prices, ["product", "discount"]).withColumn("sales_value", F.col("units") * F.col("price"))
             .select("product", "discount", "price", "units", "sales_value", (F.row_number().over(ranked) == 1).alias("best")))
+
+
+def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve future weeks per product by exponential smoothing with trend and, where it helps, a yearly season."""
+    return models.smoothing_forecast(inputs.dense_units(spark, data_dir), horizon=inputs.HORIZON)

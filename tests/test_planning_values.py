@@ -205,3 +205,39 @@ def test_replenishment_orders(spark, sf001):
             rows.append((store, product, dt.date(2024, 12, 30) + dt.timedelta(days=7 * k), demand, orders[-1], received, stock))
     want = pd.DataFrame(rows, columns=["store", "product", "week", "demand", "ordered", "received", "closing_stock"])
     same(end_to_end.replenishment_orders(spark, sf001), want, ["store", "product", "week"], atol=1e-6)
+
+
+def smoothed(y):
+    """One setting after the other, week by week, as the rules are written."""
+    best = None
+    for gamma in (None, 0.1, 0.3, 0.5):
+        for alpha in (0.1, 0.3, 0.5, 0.7, 0.9):
+            for beta in (0.0, 0.1, 0.3):
+                start = sum(y[:52]) / 52
+                level, trend, error = start, (sum(y[52:104]) / 52 - start) / 52, 0.0
+                season = [0.0 if gamma is None else v - start for v in y[:52]]
+                for t in range(52, len(y)):
+                    error += (y[t] - level - trend - season[t - 52]) ** 2
+                    before = level
+                    level = alpha * (y[t] - season[t - 52]) + (1 - alpha) * (level + trend)
+                    trend = beta * (level - before) + (1 - beta) * trend
+                    season.append(0.0 if gamma is None else gamma * (y[t] - level) + (1 - gamma) * season[t - 52])
+                if best is None or error < best[0] * (1 - 1e-12):
+                    best = error, alpha, beta, gamma, [max(0.0, level + h * trend + season[len(y) - 53 + h]) for h in range(1, 13)]
+    return best[1:]
+
+
+def test_seasonal_smoothing(spark, sf001, weekly):
+    weeks = pd.date_range(weekly["week"].min(), weekly["week"].max(), freq="7D").date
+    dense = weekly.pivot(index="week", columns="product", values="units").reindex(weeks).fillna(0)
+    rows = []
+    for product in dense.columns:
+        alpha, beta, gamma, values = smoothed(dense[product].tolist())
+        rows += [(product, h, weeks[-1] + dt.timedelta(days=7 * h), alpha, beta, gamma, v) for h, v in enumerate(values, 1)]
+    want = pd.DataFrame(rows, columns=["product", "step", "week", "alpha", "beta", "gamma", "forecast"])
+    got = forecasting.seasonal_smoothing_forecast(spark, sf001)
+    assert got.filter("gamma is null").count() == want["gamma"].isna().sum() > 0 and want["gamma"].notna().any()
+    same(got, want, ["product", "step"], atol=1e-6)
+    from demandplan.operators import models
+    short = spark.createDataFrame([(weeks[k], "P", 1.0) for k in range(103)], "week date, product string, units double")
+    assert models.smoothing_forecast(short).count() == 0
