@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from demandplan.functions.dates import parse_date
 from demandplan.functions.text import strip
-from demandplan.operators import prepare
+from demandplan.operators import prepare, supply
 from demandplan.session import fresh_dir
 from demandplan.sources import tables, uploads
-from demandplan.streaming import merges, weekly_sales
+from demandplan.streaming import merges, stock_alerts, weekly_sales
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,16 @@ def reply_cache_merge(spark: SparkSession, data_dir: str, table_dir: str | None
     return out.select("model", "prompt", "reply_id", "product", "response", "created_at", "n_replies")
 
 
+def sales_stream(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    """The sales lines read as a stream, in micro-batches of about `batch_bytes`."""
+    schema = tables.read_table(spark, data_dir, tables.SALES).schema
+    # The file source watches a folder; a glob naming the table's files lets
+    # it follow the table whether it is one file or a folder of files.
+    base = data_dir.rstrip("/")
+    return (spark.readStream.schema(schema).option("basePath", base).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(f"{base}/{tables.SALES}.parquet*"))
+
+
 def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                         batch_bytes: int = 32 << 30) -> DataFrame:
     """Weekly units and sales from the sales lines read as a stream.
@@ -98,17 +108,24 @@ def weekly_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     in micro-batches of about `batch_bytes`.
     """
     state = state_dir or fresh_dir(spark, "weekly_sales_stream")
-    schema = tables.read_table(spark, data_dir, tables.SALES).schema
-    # The file source watches a folder; a glob naming the table's files lets
-    # it follow the table whether it is one file or a folder of files.
-    base = data_dir.rstrip("/")
-    stream = (spark.readStream.schema(schema).option("basePath", base).option("maxBytesPerTrigger", batch_bytes)
-              .parquet(f"{base}/{tables.SALES}.parquet*"))
+    stream = sales_stream(spark, data_dir, batch_bytes)
     q = weekly_sales.start_weekly_sales(stream, f"{state}/out", f"{state}/checkpoint")
     q.awaitTermination()
     return weekly_sales.read_weekly_sales(spark, f"{state}/out")
 
 
+def stock_alert_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_bytes: int = 32 << 30) -> DataFrame:
+    """The stores whose stock of a product won't last until a new order could arrive, from the streamed sales lines.
+
+    Runs over everything available and stops; run again with the same
+    `state_dir` to go on from there.
+    """
+    state = state_dir or fresh_dir(spark, "stock_alert_stream")
+    settings = supply.current_settings(tables.read_table(spark, data_dir, tables.SUPPLY_SETTINGS))
+    stock_alerts.start_stock_alerts(sales_stream(spark, data_dir, batch_bytes), settings, f"{state}/out", f"{state}/checkpoint").awaitTermination()
+    return stock_alerts.alerts_table(spark, f"{state}/out").current().drop("batch")
+
+
 # Reference SQL (DuckDB, tables as views) stating what the maintained tables hold.
 
 REQUIRED_COLUMNS_CHECK_SQL = """
@@ -154,6 +171,18 @@ SELECT product, week, CAST(COALESCE(SUM(units), 0) AS DOUBLE) AS units,
 FROM wl WHERE epoch(loaded_at) <= epoch(CAST(week + 35 AS TIMESTAMPTZ)) GROUP BY product, week
 """
 
+STOCK_ALERT_STREAM_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id) * FROM store_week_sales),
+w AS (SELECT store, product, CAST(date_trunc('week', week) AS DATE) AS week, SUM(COALESCE(units, 0)) AS units, SUM(inventory) AS inventory
+      FROM lines WHERE week IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY store, product ORDER BY week DESC) AS back FROM w),
+p AS (SELECT store, product, MAX(week) FILTER (inventory IS NOT NULL) AS stock_week,
+             arg_max(inventory, week) FILTER (inventory IS NOT NULL) AS stock, AVG(units) FILTER (back <= 4) AS mean FROM r GROUP BY ALL),
+s AS (SELECT product, arg_max(COALESCE(lead_time_weeks, 0), updated_at) AS l FROM supply_settings GROUP BY product)
+SELECT store, product, stock_week, stock, mean * GREATEST(COALESCE(l, 0), 1) AS need
+FROM p LEFT JOIN s USING (product) WHERE stock < mean * GREATEST(COALESCE(l, 0), 1)
+"""
+
 
 PRODUCT_ATTRIBUTES = ("category", "manufacturer", "brand", "subcategory", "size")
 

@@ -131,7 +131,9 @@ class BucketedTable:
         if touched:
             (merged.withColumn("bucket", place).hint("rebalance", "bucket")
              .write.partitionBy("bucket").parquet(f"{self.path}/data/{run}"))
-        runs = runs | {k: run for k in touched if exists(self.spark, f"{self.path}/data/{run}/bucket={k}")}
+        # A touched bucket without a folder has lost its last row.
+        runs = ({k: r for k, r in runs.items() if k not in touched}
+                | {k: run for k in touched if exists(self.spark, f"{self.path}/data/{run}/bucket={k}")})
         rows = [(k, r, buckets, merged.schema.json()) for k, r in [*runs.items(), (None, None)]]
         (self.spark.createDataFrame(rows, "bucket int, run string, buckets int, schema string").coalesce(1)
          .write.parquet(f"{self.path}/manifest/v={version + 1:08d}"))
