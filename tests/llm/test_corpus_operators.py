@@ -285,6 +285,33 @@ def test_licenses(spark):
                    "x/y.txt": (None, None), "x/z.txt": (None, None)}
 
 
+def test_real_notices_are_recognised(spark):
+    """Notices as files carry them, with holders, comment marks and wording of their own."""
+    gpl3 = ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software "
+            "Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n of this license document, but "
+            "changing it is not allowed.\n\n                            Preamble\n\n  The GNU General Public License is a free, copyleft license "
+            "for\nsoftware and other kinds of works.\n")
+    apache = ("# Copyright 2021 The Example Authors\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this "
+              "file except in compliance with the License.\n# You may obtain a copy of the License at\n#\n#     https://www.apache.org/licenses/"
+              "LICENSE-2.0\n#\nimport os\n")
+    gpl2 = ("/* This file is part of Example.\n *\n * Example is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+            "General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later "
+            "version.\n */\nint main() { return 0; }\n")
+    bsd = ("Copyright (c) 2019, Jane Example\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this\n  "
+           "list of conditions and the following disclaimer.\n\n")
+    names = ("* Neither the name of Example nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software "
+             "without specific prior written permission.\n")
+    files = {"a/x.c": ("MIT", "MIT License"), "b/x.c": ("MIT", "// SPDX-License-Identifier: MIT\nint a;"), "e/COPYING": ("GPL-3.0", gpl3), "e/y": ("GPL-3.0", "words"),
+             "c/x.c": ("proprietary", "Copyright (c) 2024 Example Corp. All rights reserved."), "d/x.c": ("GPL", "GNU GENERAL PUBLIC LICENSE"),
+             "f/x.py": ("Apache-2.0", apache), "g/x.c": ("GPL-2.0", gpl2), "h/LICENSE": ("BSD-2-Clause", bsd), "i/LICENSE": ("BSD-3-Clause", bsd + names),
+             "j/x": (None, "Our driving license office is open, and general public transport gets you there."), "k/x": (None, ""),
+             "l/x": ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-or-later")}
+    rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.license_scan(rows).collect()} == {path: name for path, (name, _) in files.items()}
+    assert licenses.license_scan(rows.where("false")).count() == 0
+
+
 def test_fingerprint_search_equals_brute_force(spark, documents):
     r = random.Random(4)
     prints = [r.getrandbits(64) - 2**63 for _ in range(150)]
