@@ -109,10 +109,10 @@ def template_vectors(templates: list[tuple[str, str]], threshold: float):
         size = math.sqrt(sum((n * idf[w]) ** 2 for w, n in words.items()))
         vector = sorted(((n * idf[w] / size, w) for w, n in words.items()))
         rows += [(k, name, w, v) for v, w in vector]
-        rest = 0.0  # words that together stay below the threshold decide nothing
-        for v, w in sorted(vector, key=lambda x: (len(x[1]), x[1])):  # short words are common: let longer ones decide
+        rest = 0.0  # one word, or words that together stay below the threshold, decide nothing
+        for n, (v, w) in enumerate(sorted(vector, key=lambda x: (len(x[1]), x[1]))):  # short words are common: let longer ones decide
             rest += v * v
-            if rest >= threshold ** 2 - 1e-9:
+            if n and rest >= threshold ** 2 - 1e-9:
                 decisive.add(w)
     return rows, idf, sorted(decisive)
 
@@ -131,7 +131,8 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = Non
     """(path, license, score): the notice that a passage of each file is most like, if at least ``threshold``.
 
     Among several such passages the one that shares the most weight with its
-    notice decides. Years and holders of copyright lines are left out.
+    notice decides. Years and holders of copyright lines are left out, and a
+    single word in common is never enough.
     """
     spark = files.sparkSession
     rows, idf, decisive = template_vectors(templates or TEMPLATES, threshold)
@@ -146,7 +147,8 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = Non
              .where(~F.col("word").isin(*FUNCTION_WORDS)).groupBy("path", "passage", "word").count().join(weights, "word", "left")
              .withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(unknown))))
     size = words.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
-    dot = words.join(vectors, "word").groupBy("path", "passage", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    dot = (words.join(vectors, "word").groupBy("path", "passage", "template", "license")
+           .agg(F.sum(F.col("weight") * F.col("share")).alias("dot"), F.count(F.lit(1)).alias("common")).where("common > 1"))
     return (dot.join(size, ["path", "passage"]).withColumn("score", F.col("dot") / F.col("size")).where(F.col("score") >= threshold - 1e-9)
             .groupBy("path").agg(F.max(F.struct(F.round("dot", 6).alias("shared"), "license", "score")).alias("best"))
             .select("path", F.col("best.license").alias("license"), F.col("best.score").alias("score")))

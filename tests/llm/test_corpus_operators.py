@@ -305,7 +305,7 @@ def test_real_notices_are_recognised(spark):
     files = {"a/x.c": ("MIT", "MIT License"), "b/x.c": ("MIT", "// SPDX-License-Identifier: MIT\nint a;"), "e/COPYING": ("GPL-3.0", gpl3), "e/y": ("GPL-3.0", "words"),
              "c/x.c": ("proprietary", "Copyright (c) 2024 Example Corp. All rights reserved."), "d/x.c": ("GPL", "GNU GENERAL PUBLIC LICENSE"),
              "f/x.py": ("Apache-2.0", apache), "g/x.c": ("GPL-2.0", gpl2), "h/LICENSE": ("BSD-2-Clause", bsd), "i/LICENSE": ("BSD-3-Clause", bsd + names),
-             "j/x": (None, "Our driving license office is open, and general public transport gets you there."), "k/x": (None, ""),
+             "j/x": (None, "Our driving license office is open, and general public transport gets you there."), "k/x": (None, "mit"),
              "l/x": ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-or-later")}
     rows = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
     assert {r.path: r.license for r in licenses.license_scan(rows).collect()} == {path: name for path, (name, _) in files.items()}
