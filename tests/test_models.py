@@ -116,3 +116,21 @@ def test_forest_equals_tree_by_tree_reference():
         got = fit_predict_forest(X, y, new, n_trees=25, seed=trial)
         want = reference(X, y, new, n_trees=25, seed=trial)
         assert np.array_equal(got, want), trial
+
+
+def test_forecasts_do_not_depend_on_the_other_rows_asked_for():
+    rng = np.random.default_rng(3)
+    X = np.column_stack([rng.normal(size=80), rng.integers(1, 13, 80), rng.integers(0, 2, 80)])
+    for y in (np.round(9 * X[:, 0] + X[:, 1]), 9 * X[:, 0] + X[:, 1] / 7):
+        together = fit_predict_forest(X, y, X, n_trees=40)
+        alone = [fit_predict_forest(X, y, X[i:i + 1], n_trees=40)[0] for i in range(0, 80, 9)]
+        assert np.allclose(alone, together[::9], rtol=1e-12, atol=1e-12)
+
+
+def test_only_the_wanted_roles_are_forecast(spark):
+    rows = _history(spark, 30, 2.0, "A") + _history(spark, 40, -1.0, "B")
+    df = spark.createDataFrame(rows, "product string, week date, step int, role string, units double, x double, c double")
+    every = models.forecast_by_series(df, ["product"], ["x", "c"], "units", method=("linear", "forest"), n_trees=20)
+    some = models.forecast_by_series(df, ["product"], ["x", "c"], "units", method=("linear", "forest"), n_trees=20, wanted=("valid", "future"))
+    assert every.count() == 76
+    assert sorted(map(tuple, some.collect()), key=str) == sorted(map(tuple, every.filter("role <> 'train'").collect()), key=str)
