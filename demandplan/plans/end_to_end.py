@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandplan.operators import features, inventory, models, reports, supply
 from demandplan.plans import inputs
-from demandplan.plans.forecasting import UNIT_FEATURES, future_of_eligible, history_and_future, weekly_rows
+from demandplan.plans.forecasting import FUTURE, UNIT_FEATURES, future_of_eligible, history_and_future, weekly_rows
 from demandplan.session import materialize
 from demandplan.sources import tables
 
@@ -101,8 +101,8 @@ def per_product_forecast_plan(spark: SparkSession, data_dir: str, n_trees: int =
     """
     rows = weekly_rows(spark, data_dir)
     fc = models.forecast_by_series(history_and_future(rows, horizon=horizon, anchor="monday"),
-                                   ["product"], UNIT_FEATURES, "units", method=method, n_trees=n_trees)
-    fc = materialize(fc.filter(F.col("role") == "future").select(
+                                   ["product"], UNIT_FEATURES, "units", method=method, n_trees=n_trees, wanted=FUTURE)
+    fc = materialize(fc.select(
         "product", "week", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast")))
     adj = supply.add_safety_stock(
         supply.shift_lead_time(supply.with_settings(fc, inputs.settings(spark, data_dir)),
