@@ -31,8 +31,8 @@ def brand_plan_slice(spark: SparkSession, data_dir: str, horizon: int = 12, lead
     rows = materialize(features.add_price_ratio(features.add_calendar(weekly)))
     fc = models.forecast_by_series(
         history_and_future(rows, ["brand"], horizon=horizon, anchor="monday"),
-        ["brand"], UNIT_FEATURES, "units", method="linear")
-    fc = materialize(fc.filter(F.col("role") == "future").select(
+        ["brand"], UNIT_FEATURES, "units", method="linear", wanted=FUTURE)
+    fc = materialize(fc.select(
         "brand", "week", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast")))
     adj = supply.add_safety_stock(
         supply.shift_lead_time(fc.withColumn("lead_time_weeks", F.lit(lead_time)), "lead_time_weeks"),
