@@ -63,6 +63,16 @@ def test_near_duplicates_equal_brute_force(documents, texts, limit, broadcast, m
     assert got == brute_force_classes(texts)
 
 
+def test_shown_shingles_are_not_written(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jaccard, "fresh_dir", lambda session, name: f"{scratch_dir}/{name}")
+    r = random.Random(8)
+    texts = [" ".join(f"{r.randrange(16**5):05x}" for _ in range(1000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    assert jaccard.near_duplicate_classes(docs).where("component_id <> doc_id").count() == 1
+    written = sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(scratch_dir) for f in names)
+    assert written < sum(map(len, texts)) / 5
+
+
 def test_region_join_equals_brute_force():
     r = np.random.default_rng(5)
     sets = [np.unique(r.integers(0, 60, r.integers(5, 60))) for _ in range(200)]
@@ -96,6 +106,17 @@ def test_every_character_encodes_like_the_tokenizer():
     assert all(got.tolist() == w.ids for got, w in zip(e.encode_all(pa.array(texts)), want, strict=True))
 
 
+@needs_tokenizer
+def test_long_columns_are_encoded_a_part_at_a_time():
+    e = WordEncoder(TOKENIZER)
+    texts = [" ".join(f"w{k}x{i}" for i in range(20_000)) for k in range(40)]
+    found = e.encode_all(pa.array(texts))
+    first = next(found)
+    assert len(e.slots) < 40 * 20_000 / 4
+    assert first.tolist() == e.tokenizer.encode(texts[0], add_special_tokens=False).ids
+    assert len(list(found)) == 39
+
+
 def test_files_with_other_rules_encode_by_the_tokenizer():
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
     if not os.path.exists(path):
