@@ -16,8 +16,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score under 0.7; the model is learned from the labelled documents that are not held out."""
-    scored = toxicity.toxicity_scores(docs.select(*COLUMNS, F.col("text").alias("judged")),
-                                      queries.fitted_toxicity(spark, sf_dir), text="judged")
+    scored = toxicity.toxicity_scores(docs.select(*COLUMNS), queries.fitted_toxicity(spark, sf_dir), keep_text=True)
     return scored.where("score < 0.7").select(*COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -117,6 +118,22 @@ def test_long_columns_are_encoded_a_part_at_a_time():
     assert len(list(found)) == 39
 
 
+@needs_tokenizer
+def test_rare_words_do_not_fill_the_worker():
+    e = WordEncoder(TOKENIZER)
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghij", repeat=6), 400_000)]
+    for k in range(0, len(words), 20_000):
+        e.encode(" ".join(words[k:k + 20_000]))
+    assert len(e.slots) < 330_000
+
+
+def test_toxicity_scores_can_keep_the_text(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, None, "de")], "doc_id long, text string, lang string")
+    got = toxicity.toxicity_scores(docs, toxicity.ToxicityModel(b"", b""), keep_text=True)
+    assert got.columns == ["doc_id", "lang", "text", "score"]
+    assert sorted((r.doc_id, r.lang, r.text) for r in got.collect()) == [(1, "en", "some words"), (2, "de", None)]
+
+
 def test_files_with_other_rules_encode_by_the_tokenizer():
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
     if not os.path.exists(path):
