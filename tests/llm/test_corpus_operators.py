@@ -127,6 +127,15 @@ def test_rare_words_do_not_fill_the_worker():
     assert len(e.slots) < 330_000
 
 
+def test_near_duplicates_show_short_keys_in_common():
+    words = [f"w{i}" for i in range(400)]
+    texts = pa.array([" ".join(words), " ".join(words[:350])])
+    (batch,) = jaccard._shown_shingles([pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], names=["doc_id", "text"])])
+    a, b = (np.array(keys) for keys in batch.column("keys").to_pylist())
+    assert max(np.abs(a).max(), np.abs(b).max()) <= 2**39
+    assert len(np.intersect1d(a, b)) > 350 / 8
+
+
 def test_toxicity_scores_can_keep_the_text(spark):
     docs = spark.createDataFrame([(1, "some words", "en"), (2, None, "de")], "doc_id long, text string, lang string")
     got = toxicity.toxicity_scores(docs, toxicity.ToxicityModel(b"", b""), keep_text=True)
