@@ -127,6 +127,14 @@ def test_rare_words_do_not_fill_the_worker():
     assert len(e.slots) < 330_000
 
 
+@needs_tokenizer
+def test_words_that_differ_in_marks_and_case_are_encoded_once():
+    e = WordEncoder(TOKENIZER)
+    text = " ".join(f"{a}{w}{b}" for w in ("Thorn", "thorn", "THORN") for a in ("", "(", "'") for b in ("", ",", ".", "7", "'s"))
+    assert e.encode(text).tolist() == e.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(e.slots) < 12
+
+
 def test_near_duplicates_show_short_keys_in_common():
     words = [f"w{i}" for i in range(400)]
     texts = pa.array([" ".join(words), " ".join(words[:350])])
