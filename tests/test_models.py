@@ -24,6 +24,21 @@ def test_pooled_linear_matches_lstsq(spark):
     assert np.allclose(got, want, atol=1e-6)
 
 
+def test_pooled_forest_reads_all_rows_in_few_partitions(spark, monkeypatch):
+    seen, fit = [], models.Pipeline.fit
+
+    def watched(self, rows, *args):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(models.Pipeline, "fit", watched)
+    df = spark.range(2000).repartition(50).selectExpr("double(id % 40) AS x", "IF(id % 40 < 20, 5D, 50D) AS y")
+    model = models.fit_forest(df, ["x"], "y", num_trees=5)
+    assert seen == [(spark.sparkContext.defaultParallelism, 2000)]
+    got = {r["x"]: r["forecast"] for r in models.predict(model, df.distinct()).collect()}
+    assert got[3.0] == pytest.approx(5) and got[30.0] == pytest.approx(50)
+
+
 def test_pooled_linear_job_matches_lstsq(spark, sf001):
     from demandplan.plans.forecasting import UNIT_FEATURES, pooled_linear_fitted_history, split_table
     rows = split_table(spark, sf001).toPandas().sort_values(["product", "week"])
